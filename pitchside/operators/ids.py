@@ -3,9 +3,11 @@
 ``row_number()`` over an unpartitioned window runs in a single task. Instead the rows are
 range-partitioned on the order key and sorted within each partition; each row's position in
 its partition comes from ``monotonically_increasing_id`` (partition index in the upper bits,
-position in the lower 33). A per-partition count, prefix-summed over the few partitions, gives
-each partition's offset. The range shuffle is shared by both branches of the plan (exchange
-reuse), so the rows are sorted once.
+position in the lower 33). The numbered rows are checkpointed to the session's checkpoint
+directory: range bounds come from sampling, so a recomputed input could land rows in other
+partitions, and the checkpoint makes the counts and the rows read the same materialised
+partitions, also after a lost executor. A per-partition count, prefix-summed over the few
+partitions, gives each partition's offset.
 """
 
 from __future__ import annotations
@@ -32,6 +34,7 @@ def row_ids(df: DataFrame, name: str, order_by, partitions: int | None = None) -
         .withColumn("_rid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright("_rid", _LOW_BITS))
         .withColumn("_pos", F.col("_rid").bitwiseAND(F.lit((1 << _LOW_BITS) - 1)))
+        .checkpoint(eager=True)
     )
     # One row per partition: bounded by the partition count, so it is broadcast.
     offsets = (
