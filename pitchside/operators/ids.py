@@ -22,37 +22,37 @@ def _order_cols(order_by) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order_by]
 
 
-def row_ids(df: DataFrame, name: str, order_by, partitions: int | None = None) -> DataFrame:
+def row_ids(df: DataFrame, name: str, order_by, partitions: int | None = None, group_by=()) -> DataFrame:
     """Add ``name`` = 1..N without gaps, following ``order_by`` (a total order; rows tied on
-    every key must be interchangeable)."""
+    every key must be interchangeable). With ``group_by``, numbering restarts at 1 in every
+    group; a group larger than a partition is spread over several range partitions, so a hot
+    group does not end up in one task."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = _order_cols(order_by)
+    groups = [F.col(g) for g in group_by]
+    order = groups + _order_cols(order_by)
     ranged = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
-        .withColumn("_rid", F.monotonically_increasing_id())
-        .withColumn("_part", F.shiftright("_rid", _LOW_BITS))
-        .withColumn("_pos", F.col("_rid").bitwiseAND(F.lit((1 << _LOW_BITS) - 1)))
+        .withColumn("_ri_id", F.monotonically_increasing_id())
+        .withColumn("_ri_part", F.shiftright("_ri_id", _LOW_BITS))
+        .withColumn("_ri_pos", F.col("_ri_id").bitwiseAND(F.lit((1 << _LOW_BITS) - 1)))
         .checkpoint(eager=True)
     )
-    # One row per partition: bounded by the partition count, so it is broadcast.
-    offsets = (
-        ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-        .withColumn(
-            "_offset",
-            F.coalesce(
-                F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-                F.lit(0),
-            ),
-        )
-        .select("_part", "_offset")
-    )
-    return (
-        ranged.join(F.broadcast(offsets), "_part")
-        .withColumn(name, (F.col("_offset") + F.col("_pos") + 1).cast("bigint"))
-        .drop("_rid", "_part", "_pos", "_offset")
-    )
+    keys = ["_ri_part", *group_by]
+    # One row per partition and group present in it.
+    stats = ranged.groupBy(*keys).agg(F.count(F.lit(1)).alias("_ri_n"), F.min("_ri_pos").alias("_ri_first"))
+    earlier = Window.partitionBy(*group_by).orderBy("_ri_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = stats.withColumn("_ri_offset", F.coalesce(F.sum("_ri_n").over(earlier), F.lit(0))).drop("_ri_n")
+    if not group_by:
+        offsets = F.broadcast(offsets)  # bounded by the partition count
+    cond = [ranged[k].eqNullSafe(offsets[k]) for k in keys]
+    joined = ranged.join(offsets, cond, "inner")
+    for k in keys:
+        joined = joined.drop(offsets[k])
+    return joined.withColumn(
+        name, (F.col("_ri_offset") + F.col("_ri_pos") - F.col("_ri_first") + 1).cast("bigint")
+    ).drop("_ri_id", "_ri_part", "_ri_pos", "_ri_offset", "_ri_first")
 
 
 def first_seen(df: DataFrame, key: str, order_col: str) -> DataFrame:

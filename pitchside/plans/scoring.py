@@ -43,16 +43,16 @@ def roster_frame(gameweeks: DataFrame) -> DataFrame:
     return gameweeks.select(*ROSTER_COLUMNS).distinct()
 
 
-def match_input(clean: DataFrame) -> DataFrame:
-    return clean.withColumnRenamed("current_club", "team").select(*MATCH_INPUT)
+def match_input(clean: DataFrame, extra=()) -> DataFrame:
+    return clean.withColumnRenamed("current_club", "team").select(*MATCH_INPUT, *extra)
 
 
-def assign_codes(clean: DataFrame, roster: DataFrame, rules: DataFrame) -> DataFrame:
+def assign_codes(clean: DataFrame, roster: DataFrame, rules: DataFrame, extra=()) -> DataFrame:
     """Cleaned injury rows with the fantasy ``code`` of every roster row hit by the first
-    hitting pass, then the ordered manual code patches."""
-    matched = cascade_match(match_input(clean), roster, PASSES, "code", "code")
+    hitting pass, then the ordered manual code patches. ``extra`` clean columns ride along."""
+    matched = cascade_match(match_input(clean, extra), roster, PASSES, "code", "code")
     matched = apply_rules(matched, read_rules(rules, "code"), "code")
-    return matched.select(*MATCHED_COLUMNS)
+    return matched.select(*MATCHED_COLUMNS, *extra)
 
 
 def career_frame(matched: DataFrame) -> DataFrame:
@@ -101,8 +101,9 @@ def history_frame(matched: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- queries over a table root
 
 
-def _inputs(spark: SparkSession, root: str):
-    clean = clean_frame(read_table(spark, root, "historical_injuries"), read_table(spark, root, "club_names"))
+def _inputs(spark: SparkSession, root: str, keep_raw_until: bool = False):
+    clean = clean_frame(read_table(spark, root, "historical_injuries"), read_table(spark, root, "club_names"),
+                        keep_raw_until=keep_raw_until)
     roster = roster_frame(read_table(spark, root, "gameweeks", list(ROSTER_COLUMNS)))
     rules = read_table(spark, root, "manual_overrides")
     return clean, roster, rules
