@@ -297,5 +297,5 @@ def export_csvs(spark: SparkSession, raw: DataFrame, clubs: DataFrame, out_dir:
 
 def export_injury_csvs(spark: SparkSession, root: str) -> DataFrame:
     """Whole cleaning-and-export job into the session's warehouse folder."""
-    out = f"{sinks.warehouse_root(spark)}/injury_csvs"
+    out = f"{sinks.warehouse_for(spark, root)}/injury_csvs"
     return export_csvs(spark, _raw(spark, root), _clubs(spark, root), out)

@@ -207,4 +207,4 @@ def match_and_score_job(spark: SparkSession, clean: DataFrame, roster: DataFrame
 
 def match_and_score(spark: SparkSession, root: str) -> DataFrame:
     clean, roster, rules = _inputs(spark, root)
-    return match_and_score_job(spark, clean, roster, rules, sinks.warehouse_root(spark))
+    return match_and_score_job(spark, clean, roster, rules, sinks.warehouse_for(spark, root))

@@ -229,5 +229,5 @@ def load_star_schema(spark: SparkSession, root: str) -> DataFrame:
         read_table(spark, root, "fantasy_elements"),
         read_table(spark, root, "point_predictions"),
         read_table(spark, root, "calendar_days"),
-        sinks.warehouse_root(spark),
+        sinks.warehouse_for(spark, root),
     )

@@ -7,6 +7,7 @@ and no plan ever overwrites a path it is reading.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,13 @@ def warehouse_root(spark: SparkSession) -> str:
     return f"{ckpt}/pitchside-warehouse"
 
 
+def warehouse_for(spark: SparkSession, source: str) -> str:
+    """The warehouse folder of jobs that read the tables under ``source``: one folder per
+    input, so runs over different inputs never read each other's tables."""
+    tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    return f"{warehouse_root(spark)}/{tag}"
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     ckpt = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not ckpt:
