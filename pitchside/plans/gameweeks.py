@@ -233,3 +233,120 @@ def quarantine_gameweeks(spark: SparkSession, root: str, warehouse: str) -> Data
     sinks.publish(spark, flagged, warehouse, "gameweeks_quarantine")
     bad = sinks.read_stored(spark, warehouse, "gameweeks_quarantine").select("id", "fixture", "ingested_at").distinct()
     return g.join(bad, ["id", "fixture", "ingested_at"], "left_anti")
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL statements of what the queries above return, over the input tables registered
+# as views under their own names; the test suite runs them on DuckDB and compares.
+
+MERGE_GAMEWEEK_CORRECTIONS_SQL = """
+SELECT * FROM gameweeks
+QUALIFY row_number() OVER (PARTITION BY id, fixture, kickoff_time ORDER BY ingested_at DESC) = 1
+"""
+
+_SEASON_SQL = ("CASE WHEN {t} IS NULL THEN NULL ELSE "
+               "CAST(year({t}) - CASE WHEN month({t}) < 7 THEN 1 ELSE 0 END AS VARCHAR) || '/' || "
+               "lpad(CAST((year({t}) - CASE WHEN month({t}) < 7 THEN 1 ELSE 0 END + 1) % 100 AS VARCHAR), 2, '0') END")
+_CUR = f"(SELECT *, {_SEASON_SQL.format(t='kickoff_time')} AS season FROM ({MERGE_GAMEWEEK_CORRECTIONS_SQL}))"
+_PLAYED = f"(SELECT * FROM {_CUR} WHERE kickoff_time IS NOT NULL)"
+
+LATE_GAMEWEEK_ROWS_SQL = """
+SELECT id, code, fixture, kickoff_time, ingested_at,
+       CAST(floor((epoch_us(ingested_at) - epoch_us(kickoff_time)) / 86400000000.0) AS INTEGER) AS delay_days
+FROM gameweeks
+WHERE kickoff_time IS NOT NULL AND epoch_us(ingested_at) - epoch_us(kickoff_time) > 7 * 86400000000
+"""
+
+PLAYER_SEASON_TOTALS_SQL = f"""
+SELECT id AS player_id, season, CAST(count(*) FILTER (WHERE minutes > 0) AS BIGINT) AS appearances,
+       CAST(sum(minutes) AS BIGINT) AS minutes, CAST(sum(total_points) AS BIGINT) AS total_points,
+       CAST(sum(goals_scored) AS BIGINT) AS goals_scored, CAST(sum(assists) AS BIGINT) AS assists,
+       CAST(sum(clean_sheets) AS BIGINT) AS clean_sheets, CAST(sum(bonus) AS BIGINT) AS bonus,
+       sum(expected_goals) AS expected_goals
+FROM {_CUR} GROUP BY id, season
+"""
+
+ROLLING_FORM_SQL = f"""
+SELECT id AS player_id, fixture, kickoff_time, total_points,
+       avg(total_points) OVER (PARTITION BY id ORDER BY kickoff_time, fixture
+                               ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS form_5
+FROM {_PLAYED}
+"""
+
+LEAGUE_TABLE_SQL = f"""
+WITH g AS (
+  SELECT *, {_SEASON_SQL.format(t='kickoff_time')} AS season FROM gameweeks WHERE kickoff_time IS NOT NULL
+), m AS (
+  SELECT season, team, fixture, kickoff_time,
+         CASE WHEN was_home THEN team_h_score ELSE team_a_score END AS gf,
+         CASE WHEN was_home THEN team_a_score ELSE team_h_score END AS ga
+  FROM g QUALIFY row_number() OVER (PARTITION BY season, team, fixture, kickoff_time ORDER BY ingested_at DESC) = 1
+), t AS (
+  SELECT season, team, CAST(count(*) AS BIGINT) AS played,
+         CAST(count(*) FILTER (WHERE gf > ga) AS BIGINT) AS won,
+         CAST(count(*) FILTER (WHERE gf = ga) AS BIGINT) AS drawn,
+         CAST(count(*) FILTER (WHERE gf < ga) AS BIGINT) AS lost,
+         CAST(sum(gf) AS BIGINT) AS goals_for, CAST(sum(ga) AS BIGINT) AS goals_against
+  FROM m GROUP BY season, team
+)
+SELECT *, won * 3 + drawn AS points,
+       CAST(row_number() OVER (PARTITION BY season ORDER BY won * 3 + drawn DESC,
+                               goals_for - goals_against DESC, goals_for DESC, team) AS INTEGER) AS position
+FROM t
+"""
+
+ROUND_TOP_SCORERS_SQL = f"""
+WITH p AS (
+  SELECT season, round, id AS player_id, CAST(sum(total_points) AS BIGINT) AS points,
+         arg_max(first_name || ' ' || second_name, (ingested_at, fixture)) AS name
+  FROM {_PLAYED} GROUP BY season, round, id
+)
+SELECT season, round, player_id, name, points, rank FROM (
+  SELECT *, CAST(rank() OVER (PARTITION BY season, round ORDER BY points DESC) AS INTEGER) AS rank FROM p
+) WHERE rank <= 10
+"""
+
+PRICE_CHANGES_SQL = f"""
+SELECT id AS player_id, season,
+       arg_max(value / 10.0, (-epoch_us(kickoff_time), fixture)) AS price_start,
+       arg_max(value / 10.0, (epoch_us(kickoff_time), fixture)) AS price_end,
+       arg_max(value / 10.0, (epoch_us(kickoff_time), fixture))
+         - arg_max(value / 10.0, (-epoch_us(kickoff_time), fixture)) AS change,
+       CAST(count(*) AS BIGINT) AS fixtures
+FROM {_PLAYED} WHERE value IS NOT NULL GROUP BY id, season
+"""
+
+TRANSFER_TRENDS_SQL = f"""
+SELECT season, round, rank, player_id, transfers_in FROM (
+  SELECT season, round, id AS player_id, CAST(sum(transfers_in) AS BIGINT) AS transfers_in,
+         CAST(row_number() OVER (PARTITION BY season, round ORDER BY sum(transfers_in) DESC, id) AS INTEGER) AS rank
+  FROM {_PLAYED} GROUP BY season, round, id
+) WHERE rank <= 5
+"""
+
+EXPECTED_VS_ACTUAL_SQL = f"""
+SELECT id AS player_id, season, CAST(sum(minutes) AS BIGINT) AS minutes,
+       CAST(sum(goals_scored) AS BIGINT) AS goals, sum(expected_goals) AS xg,
+       sum(goals_scored) - sum(expected_goals) AS diff
+FROM {_PLAYED} GROUP BY id, season
+HAVING sum(minutes) >= 900 AND count(expected_goals) > 0
+"""
+
+VALUE_FOR_MONEY_SQL = f"""
+SELECT id AS player_id, season, CAST(sum(total_points) AS BIGINT) AS points,
+       avg(value / 10.0) AS avg_price, sum(total_points) / avg(value / 10.0) AS points_per_million
+FROM {_PLAYED} GROUP BY id, season HAVING count(value) > 0
+"""
+
+HOME_AWAY_SPLIT_SQL = f"""
+SELECT id AS player_id, CAST(count(*) FILTER (WHERE was_home) AS BIGINT) AS home_games,
+       CAST(count(*) FILTER (WHERE NOT was_home) AS BIGINT) AS away_games,
+       avg(total_points) FILTER (WHERE was_home) AS home_avg,
+       avg(total_points) FILTER (WHERE NOT was_home) AS away_avg
+FROM ({MERGE_GAMEWEEK_CORRECTIONS_SQL}) WHERE minutes > 0 GROUP BY id
+"""
+
+FIXTURE_SPLIT_VIOLATIONS_SQL = """
+SELECT fixture, CAST(len(string_split(fixture, '-')) AS INTEGER) AS parts, CAST(count(*) AS BIGINT) AS rows
+FROM gameweeks WHERE length(fixture) - length(replace(fixture, '-', '')) <> 1 GROUP BY fixture
+"""

@@ -299,3 +299,123 @@ def export_injury_csvs(spark: SparkSession, root: str) -> DataFrame:
     """Whole cleaning-and-export job into the session's warehouse folder."""
     out = f"{sinks.warehouse_for(spark, root)}/injury_csvs"
     return export_csvs(spark, _raw(spark, root), _clubs(spark, root), out)
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL statements of what the queries above return, over the input tables registered
+# as views under their own names; the test suite runs them on DuckDB and compares.
+
+_WS_SQL = r"[\s\p{Z}\x0b\x1c-\x1f\x85]"
+_STRIP_SQL = f"'^{_WS_SQL}+|{_WS_SQL}+$'"
+_DATE_SQL = "'(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) [0-9]{1,2}, [0-9]{4}'"
+_SEASONS_SQL = ", ".join(f"'{short}'" for short, _ in __import__("pitchside.config", fromlist=["x"]).season_labels())
+
+
+def _site_date_sql(x: str) -> str:
+    return f"CASE WHEN regexp_full_match({x}, {_DATE_SQL}) THEN CAST(try_strptime({x}, '%b %d, %Y') AS DATE) END"
+
+
+CLEAN_INJURIES_SQL = f"""
+WITH named AS (
+  SELECT * FROM historical_injuries
+  WHERE player IS NOT NULL AND player <> 'NA' AND regexp_replace(player, {_STRIP_SQL}, '', 'g') <> ''
+), typed AS (
+  SELECT injury_id AS raw_injury_id,
+         regexp_replace(player, {_STRIP_SQL}, '', 'g') AS p,
+         {_site_date_sql("regexp_replace(NULLIF(dob, 'NA'), '^(.{3})(.*)(.{4})$', '\\1 \\2 \\3')")} AS dob,
+         TRY_CAST(NULLIF(height, 'NA') AS INTEGER) AS height,
+         NULLIF(nationality, 'NA') AS nationality,
+         CASE WHEN int_caps IS NULL OR int_caps = 'NA' THEN 0 ELSE TRY_CAST(int_caps AS INTEGER) END AS int_caps,
+         CASE WHEN int_goals IS NULL OR int_goals = 'NA' THEN 0 ELSE TRY_CAST(int_goals AS INTEGER) END AS int_goals,
+         CASE WHEN season IN ({_SEASONS_SQL}) THEN '20' || season END AS season,
+         NULLIF(injury, 'NA') AS injury,
+         {_site_date_sql("NULLIF(date_from, 'NA')")} AS date_from,
+         {_site_date_sql("NULLIF(date_until, 'NA')")} AS date_until,
+         TRY_CAST(regexp_replace(NULLIF(days, 'NA'), '[ days]+$', '') AS INTEGER) AS days_injured,
+         CASE WHEN games_missed IN ('?', '-') THEN 0
+              ELSE TRY_CAST(NULLIF(games_missed, 'NA') AS INTEGER) END AS games_missed,
+         NULLIF(current_club, 'NA') AS club
+  FROM named
+)
+SELECT raw_injury_id,
+       split_part(p, ' ', 1) AS first_name,
+       CASE WHEN strpos(p, ' ') > 0 THEN substr(p, strpos(p, ' ') + 1) END AS second_name,
+       c.short_name AS current_club,
+       CAST(day(dob) AS INTEGER) AS dob_day, CAST(month(dob) AS INTEGER) AS dob_mon,
+       CAST(year(dob) AS INTEGER) AS dob_year, dob,
+       CAST(round_even(datediff('day', dob, DATE '2023-06-30') / 365.2425, 0) AS INTEGER) AS age,
+       height, nationality, int_caps, int_goals, season, injury,
+       CAST(day(date_from) AS INTEGER) AS date_from_day, CAST(month(date_from) AS INTEGER) AS date_from_mon,
+       CAST(year(date_from) AS INTEGER) AS date_from_year, date_from,
+       CAST(day(date_until) AS INTEGER) AS date_until_day, CAST(month(date_until) AS INTEGER) AS date_until_mon,
+       CAST(year(date_until) AS INTEGER) AS date_until_year, date_until,
+       days_injured, games_missed
+FROM typed LEFT JOIN club_names c ON c.long_name = typed.club
+"""
+
+CLUB_NAME_COVERAGE_SQL = """
+SELECT h.current_club AS raw_club, c.short_name, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(DISTINCT NULLIF(h.transfermarkt_id, 'NA')) AS BIGINT) AS players
+FROM historical_injuries h LEFT JOIN club_names c ON c.long_name = h.current_club
+GROUP BY h.current_club, c.short_name
+"""
+
+SEASON_LABEL_COVERAGE_SQL = f"""
+SELECT season AS season_raw, CASE WHEN season IN ({_SEASONS_SQL}) THEN '20' || season END AS season,
+       CAST(count(*) AS BIGINT) AS rows
+FROM historical_injuries GROUP BY season
+"""
+
+_RAW_LIST_SQL = ", ".join(RAW_FIELDS)
+
+DEDUPE_RAW_INJURIES_SQL = f"""
+SELECT {_RAW_LIST_SQL}, CAST(count(*) AS BIGINT) AS copies, min(injury_id) AS first_injury_id,
+       min(upload_time) AS first_upload, max(upload_time) AS last_upload
+FROM historical_injuries GROUP BY ALL
+"""
+
+UPSERT_INJURY_HISTORY_SQL = """
+SELECT transfermarkt_id, season, injury, date_from, date_until, days, games_missed, player,
+       current_club, injury_id, upload_time
+FROM historical_injuries
+WHERE transfermarkt_id <> 'NA' AND season <> 'NA' AND injury <> 'NA' AND date_from <> 'NA'
+QUALIFY row_number() OVER (PARTITION BY transfermarkt_id, season, injury, date_from
+                           ORDER BY upload_time DESC, injury_id DESC) = 1
+"""
+
+PLAYER_CLUB_HISTORY_SQL = """
+WITH seen AS (
+  SELECT DISTINCT transfermarkt_id, current_club, upload_time FROM historical_injuries
+  WHERE transfermarkt_id <> 'NA' AND current_club <> 'NA'
+), marked AS (
+  SELECT *, lag(current_club) OVER (PARTITION BY transfermarkt_id ORDER BY upload_time, current_club) AS prev
+  FROM seen
+), starts AS (
+  SELECT transfermarkt_id, current_club, upload_time AS valid_from FROM marked
+  WHERE prev IS NULL OR prev <> current_club
+)
+SELECT transfermarkt_id, current_club, valid_from,
+       lead(valid_from) OVER w AS valid_to,
+       lead(valid_from) OVER w IS NULL AS is_current
+FROM starts WINDOW w AS (PARTITION BY transfermarkt_id ORDER BY valid_from, current_club)
+"""
+
+INJURY_BIOS_EXTRACT_SQL = f"""
+SELECT DISTINCT first_name, second_name, current_club, dob_day, dob_mon, dob_year, dob, age, height,
+       nationality, int_caps, int_goals
+FROM ({CLEAN_INJURIES_SQL})
+"""
+
+CLOSED_INJURIES_EXTRACT_SQL = f"""
+SELECT first_name, second_name, current_club, season, injury, date_from_day, date_from_mon,
+       date_from_year, date_from, date_until_day, date_until_mon, date_until_year, date_until,
+       days_injured, games_missed
+FROM ({CLEAN_INJURIES_SQL}) WHERE season IS NOT NULL AND date_until IS NOT NULL
+"""
+
+OPEN_INJURIES_EXTRACT_SQL = f"""
+SELECT c.first_name, c.second_name, c.current_club, c.season, c.injury, c.date_from_day,
+       c.date_from_mon, c.date_from_year, c.date_from, c.days_injured, c.games_missed
+FROM ({CLEAN_INJURIES_SQL}) c JOIN historical_injuries h ON h.injury_id = c.raw_injury_id
+WHERE c.season IS NOT NULL AND h.date_until = '-'
+"""
