@@ -17,6 +17,7 @@ from pitchside.operators.ids import row_ids
 from pitchside.operators.match import Pass, cascade_match, cascade_tagged
 from pitchside.operators.overrides import apply_rules, read_rules
 from pitchside.operators.rank import average_percentile
+from pitchside.plans.injuries import CLEAN_INJURIES_SQL as _CLEAN
 from pitchside.plans.injuries import clean_frame
 from pitchside.sources import sinks
 from pitchside.sources.tables import read_table
@@ -208,3 +209,108 @@ def match_and_score_job(spark: SparkSession, clean: DataFrame, roster: DataFrame
 def match_and_score(spark: SparkSession, root: str) -> DataFrame:
     clean, roster, rules = _inputs(spark, root)
     return match_and_score_job(spark, clean, roster, rules, sinks.warehouse_for(spark, root))
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL statements of what the queries above return, over the input tables registered
+# as views under their own names; the test suite runs them on DuckDB and compares. Patches
+# are written as "the last matching rule wins", which equals applying them in order as long
+# as no rule matches on the column that rules of its kind set.
+
+_TAGGED_SQL = f"""
+WITH clean AS ({_CLEAN}),
+inp AS (SELECT raw_injury_id, first_name, second_name, current_club AS team, dob_day, dob_mon, dob_year,
+               dob, age, height, nationality, int_caps, int_goals, season, injury, date_from_day,
+               date_from_mon, date_from_year, date_from, date_until_day, date_until_mon, date_until_year,
+               date_until, days_injured, games_missed FROM clean),
+roster AS (SELECT DISTINCT first_name, second_name, web_name, team, code FROM gameweeks),
+p1 AS (SELECT i.raw_injury_id, r.code FROM inp i JOIN roster r
+       ON i.first_name IS NOT DISTINCT FROM r.first_name AND i.second_name IS NOT DISTINCT FROM r.second_name
+      AND i.team = r.team),
+p2 AS (SELECT i.raw_injury_id, r.code FROM inp i JOIN roster r
+       ON i.second_name IS NOT DISTINCT FROM r.web_name AND i.team = r.team
+       WHERE i.raw_injury_id NOT IN (SELECT raw_injury_id FROM p1)),
+p3 AS (SELECT i.raw_injury_id, r.code FROM inp i JOIN roster r
+       ON i.first_name IS NOT DISTINCT FROM r.web_name AND i.team = r.team
+       WHERE i.raw_injury_id NOT IN (SELECT raw_injury_id FROM p1)
+         AND i.raw_injury_id NOT IN (SELECT raw_injury_id FROM p2)),
+hits AS (SELECT *, 1 AS match_pass FROM p1 UNION ALL SELECT *, 2 FROM p2 UNION ALL SELECT *, 3 FROM p3)
+"""
+
+
+def _last_rule_sql(set_column: str, value: str, row: str) -> str:
+    return (
+        f"COALESCE((SELECT r.set_value FROM manual_overrides r WHERE r.set_column = '{set_column}' AND ("
+        f"(r.match_column = 'first_name' AND r.match_value = {row}.first_name) OR "
+        f"(r.match_column = 'second_name' AND r.match_value = {row}.second_name) OR "
+        f"(r.match_column = 'code' AND r.match_value = CAST({row}.code AS VARCHAR))) "
+        f"ORDER BY r.rule_no DESC LIMIT 1), {value})"
+    )
+
+
+ASSIGN_PLAYER_CODES_SQL = f"""
+{_TAGGED_SQL}
+SELECT {", ".join("m." + c for c in MATCH_INPUT)},
+       CAST({_last_rule_sql("code", "m.code", "m")} AS BIGINT) AS code, CAST(m.match_pass AS INTEGER) AS match_pass
+FROM (SELECT inp.*, hits.code, hits.match_pass FROM inp JOIN hits USING (raw_injury_id)) m
+"""
+
+UNMATCHED_INJURY_PLAYERS_SQL = f"""
+{_TAGGED_SQL}
+SELECT first_name, second_name, team, CAST(count(*) AS BIGINT) AS rows, min(raw_injury_id) AS first_raw_injury_id
+FROM inp WHERE raw_injury_id NOT IN (SELECT raw_injury_id FROM hits)
+GROUP BY first_name, second_name, team
+"""
+
+MATCH_PASS_COUNTS_SQL = f"""
+{_TAGGED_SQL},
+firsts AS (SELECT raw_injury_id, min(match_pass) AS match_pass, count(*) AS n FROM hits GROUP BY raw_injury_id),
+per AS (SELECT COALESCE(f.match_pass, 0) AS match_pass, count(*) AS input_rows,
+               COALESCE(sum(f.n), 0) AS output_rows
+        FROM inp LEFT JOIN firsts f USING (raw_injury_id) GROUP BY ALL)
+SELECT CAST(p.match_pass AS INTEGER) AS match_pass, CAST(COALESCE(per.input_rows, 0) AS BIGINT) AS input_rows,
+       CAST(COALESCE(per.output_rows, 0) AS BIGINT) AS output_rows
+FROM (SELECT unnest([0, 1, 2, 3]) AS match_pass) p LEFT JOIN per USING (match_pass)
+"""
+
+AMBIGUOUS_CODE_MATCHES_SQL = f"""
+SELECT raw_injury_id, min(first_name) AS first_name, min(second_name) AS second_name, min(team) AS team,
+       min(match_pass) AS match_pass, list_sort(list_distinct(list(code))) AS codes
+FROM ({ASSIGN_PLAYER_CODES_SQL}) GROUP BY raw_injury_id HAVING count(DISTINCT code) >= 2
+"""
+
+CAREER_GAMES_MISSED_SQL = f"""
+SELECT code, first_name, COALESCE(second_name, '') AS second_name, team, dob_day, dob_mon, dob_year, dob,
+       age, height, nationality, int_caps, int_goals,
+       CAST(sum(COALESCE(games_missed, 0)) AS BIGINT) AS games_missed
+FROM ({ASSIGN_PLAYER_CODES_SQL}) GROUP BY ALL
+"""
+
+INJURY_RATE_PERCENTILE_SQL = f"""
+WITH rated AS (
+  SELECT *, CASE WHEN age IS NULL THEN NULL
+                 WHEN age = 18 AND games_missed > 0 THEN CAST('Infinity' AS DOUBLE)
+                 WHEN age = 18 THEN NULL
+                 ELSE round_even(games_missed / (age - 18), 0) END AS per_season
+  FROM ({CAREER_GAMES_MISSED_SQL})
+)
+SELECT {", ".join(PLAYER_KEY)}, per_season,
+       CASE WHEN per_season IS NOT NULL THEN
+         ((rank() OVER (ORDER BY per_season) - 1) + (count(*) OVER (PARTITION BY per_season) + 1) / 2.0)
+         / count(per_season) OVER () END AS percentile
+FROM rated
+"""
+
+PLAYER_BIOS_RISK_SQL = f"""
+WITH r AS (SELECT *, CAST(round_even(percentile * 10.0, 0) AS INTEGER) AS risk FROM ({INJURY_RATE_PERCENTILE_SQL}))
+SELECT code, first_name, second_name, team AS current_club, dob_day, dob_mon, dob_year, dob, age, height,
+       nationality, int_caps, int_goals, CAST({_last_rule_sql("injury_risk", "r.risk", "r")} AS INTEGER) AS injury_risk
+FROM r
+"""
+
+INJURY_HISTORY_SQL = f"""
+SELECT code, season, injury, date_from_day, date_from_mon, date_from_year, date_from, date_until_day,
+       date_until_mon, date_until_year, date_until, days_injured, games_missed,
+       row_number() OVER (ORDER BY raw_injury_id, code) AS injury_id
+FROM ({ASSIGN_PLAYER_CODES_SQL}) WHERE season IS NOT NULL AND date_until IS NOT NULL
+"""
