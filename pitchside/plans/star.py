@@ -231,3 +231,88 @@ def load_star_schema(spark: SparkSession, root: str) -> DataFrame:
         read_table(spark, root, "calendar_days"),
         sinks.warehouse_for(spark, root),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL statements of what the queries above return, over the input tables registered
+# as views under their own names; the test suite runs them on DuckDB and compares.
+
+_MEASURES_SQL = ", ".join(f"g.{m}" for m in MEASURES)
+
+PERFORMANCE_WIDE_SQL = f"""
+WITH g AS (
+  SELECT *, row_number() OVER (ORDER BY kickoff_time NULLS LAST, id, round, fixture, ingested_at) AS performance_id
+  FROM gameweeks
+), teams AS (
+  SELECT team, row_number() OVER (ORDER BY min(performance_id)) AS team_id FROM g GROUP BY team
+), fixtures AS (
+  SELECT fixture, row_number() OVER (ORDER BY min(performance_id)) AS fixture_id FROM g GROUP BY fixture
+), bios AS (
+  SELECT code, any_value(age) AS age, any_value(height) AS height, any_value(nationality) AS nationality,
+         any_value(int_caps) AS int_caps, any_value(int_goals) AS int_goals, any_value(injury_risk) AS injury_risk
+  FROM ({scoring.PLAYER_BIOS_RISK_SQL}) GROUP BY code HAVING count(*) = 1
+)
+SELECT g.performance_id, g.date AS date_id, g.id AS player_id, g.first_name || ' ' || g.second_name AS name,
+       g.position, g.team, t.team_id, g.fixture, f.fixture_id,
+       CASE WHEN length(g.fixture) - length(replace(g.fixture, '-', '')) = 1 THEN split_part(g.fixture, '-', 1) END AS home_team,
+       CASE WHEN length(g.fixture) - length(replace(g.fixture, '-', '')) = 1 THEN split_part(g.fixture, '-', 2) END AS away_team,
+       g.round, g.team_h_score, g.team_a_score, {_MEASURES_SQL},
+       b.age, b.height, b.nationality, b.int_caps, b.int_goals, b.injury_risk, e.now_cost
+FROM g LEFT JOIN teams t ON g.team IS NOT DISTINCT FROM t.team
+       LEFT JOIN fixtures f ON g.fixture IS NOT DISTINCT FROM f.fixture
+       LEFT JOIN bios b ON b.code = g.code
+       LEFT JOIN fantasy_elements e ON e.code = g.code
+"""
+
+DIM_PLAYERS_SQL = f"""
+WITH d AS (
+  SELECT DISTINCT player_id, name AS player_name, CAST(age AS DOUBLE) AS age, CAST(height AS DOUBLE) AS height,
+         nationality, CAST(int_caps AS DOUBLE) AS int_caps, CAST(int_goals AS DOUBLE) AS int_goals,
+         CAST(injury_risk AS DOUBLE) AS injury_risk, position AS player_position, now_cost / 10.0 AS current_value
+  FROM ({PERFORMANCE_WIDE_SQL})
+)
+SELECT d.*, p.predicted_points FROM d LEFT JOIN point_predictions p ON p.player_id = d.player_id
+"""
+
+DIM_TEAMS_SQL = f"SELECT DISTINCT team_id, team FROM ({PERFORMANCE_WIDE_SQL})"
+
+DIM_FIXTURES_SQL = f"""
+SELECT fixture_id, home_team, away_team, team_h_score, team_a_score, round FROM ({PERFORMANCE_WIDE_SQL})
+QUALIFY row_number() OVER (PARTITION BY fixture_id ORDER BY performance_id) = 1
+"""
+
+FCT_PERFORMANCE_SQL = f"""
+SELECT performance_id, date_id, player_id, team_id, fixture_id,
+       {", ".join("value / 10.0 AS value_at_time" if m == "value" else m for m in MEASURES)}
+FROM ({PERFORMANCE_WIDE_SQL})
+"""
+
+STAR_ORPHAN_KEYS_SQL = f"""
+WITH f AS ({FCT_PERFORMANCE_SQL})
+SELECT 'date_id' AS fk_name, strftime(date_id, '%Y-%m-%d') AS fk_value, count(*) AS fact_rows FROM f
+WHERE date_id IS NOT NULL AND date_id NOT IN (SELECT date_actual FROM calendar_days) GROUP BY date_id
+UNION ALL
+SELECT 'player_id', CAST(player_id AS VARCHAR), count(*) FROM f
+WHERE player_id IS NOT NULL AND player_id NOT IN (SELECT player_id FROM ({DIM_PLAYERS_SQL})) GROUP BY player_id
+UNION ALL
+SELECT 'team_id', CAST(team_id AS VARCHAR), count(*) FROM f
+WHERE team_id IS NOT NULL AND team_id NOT IN (SELECT team_id FROM ({DIM_TEAMS_SQL})) GROUP BY team_id
+UNION ALL
+SELECT 'fixture_id', CAST(fixture_id AS VARCHAR), count(*) FROM f
+WHERE fixture_id IS NOT NULL AND fixture_id NOT IN (SELECT fixture_id FROM ({DIM_FIXTURES_SQL})) GROUP BY fixture_id
+"""
+
+
+def _key_violation_sql(name: str, sql: str, key: str) -> str:
+    return (f"SELECT '{name}' AS table_name, CAST({key} AS VARCHAR) AS key_value, count(*) AS occurrences "
+            f"FROM ({sql}) GROUP BY {key} HAVING {key} IS NULL OR count(*) > 1")
+
+
+STAR_KEY_VIOLATIONS_SQL = "\nUNION ALL\n".join([
+    _key_violation_sql("store_player_bios", scoring.PLAYER_BIOS_RISK_SQL, "code"),
+    _key_violation_sql("store_historical_injuries", scoring.INJURY_HISTORY_SQL, "injury_id"),
+    _key_violation_sql("dim_players", DIM_PLAYERS_SQL, "player_id"),
+    _key_violation_sql("dim_teams", DIM_TEAMS_SQL, "team_id"),
+    _key_violation_sql("dim_fixtures", DIM_FIXTURES_SQL, "fixture_id"),
+    _key_violation_sql("fct_performance", FCT_PERFORMANCE_SQL, "performance_id"),
+])
