@@ -145,20 +145,29 @@ def player_availability_rate(spark: SparkSession, root: str) -> DataFrame:
 def form_around_frame(history: DataFrame, rows: DataFrame, n: int = 5) -> DataFrame:
     """Mean points in the ``n`` fixtures before each injury and the ``n`` after the return.
 
-    Rows are numbered per code in kickoff order (skew-safe grouped numbering). The number of
-    rows dated before the start, and on or before the end, come from a running count over the
-    distinct match dates of the code; the wanted rows are then ``n`` exact (code, number) keys
-    per injury, fetched with an equi-join.
+    Rows are ordered per code by kickoff (missing kickoffs last), id and fixture, numbered with
+    the skew-safe grouped numbering. For rows whose date is the kickoff's date ("regular" rows)
+    that order follows the date, so the rows before an injury are a prefix: a running count
+    over the code's distinct dates gives its length, and the ``n`` wanted rows are fetched as
+    exact (code, number) keys with an equi-join. The few rows without a kickoff, or dated
+    apart from it, are compared with each injury directly. The candidates of both kinds are
+    then cut to the ``n`` nearest in row order.
     """
     injuries = history.select("code", "injury", "date_from", "date_until").distinct()
+    key = ["code", "injury", "date_from", "date_until"]
     r = rows.where(F.col("date").isNotNull()).select("code", "kickoff_time", "id", "fixture", "date", "total_points")
-    numbered = row_ids(r, "rn", ["kickoff_time", "id", "fixture"], group_by=["code"])
-    per_day = r.groupBy("code", "date").agg(F.count(F.lit(1)).alias("_cnt"))
-    # Markers sort before (start) or after (end) the rows of the same date.
+    order = [F.col("kickoff_time").asc_nulls_last(), "id", "fixture"]
+    numbered = row_ids(r, "rn", order, group_by=["code"])
+    regular_flag = F.col("kickoff_time").isNotNull() & (F.to_date("kickoff_time") == F.col("date"))
+    regular = row_ids(numbered.where(regular_flag), "rn_reg", order, group_by=["code"])
+    irregular = numbered.where(~regular_flag)
+
+    per_day = regular.groupBy("code", "date").agg(F.count(F.lit(1)).alias("_cnt"))
+    none_s, none_d = F.lit(None).cast("string"), F.lit(None).cast("date")
+    # Start markers sort before the rows of their date, end markers after them.
     events = (
-        per_day.select("code", "date", F.lit(1).alias("_ord"), "_cnt",
-                       F.lit(None).cast("string").alias("injury"), F.lit(None).cast("date").alias("date_from"),
-                       F.lit(None).cast("date").alias("date_until"), F.lit(None).cast("string").alias("_kind"))
+        per_day.select("code", "date", F.lit(1).alias("_ord"), "_cnt", none_s.alias("injury"),
+                       none_d.alias("date_from"), none_d.alias("date_until"), none_s.alias("_kind"))
         .unionByName(injuries.select("code", F.col("date_from").alias("date"), F.lit(0).alias("_ord"),
                                      F.lit(0).cast("bigint").alias("_cnt"), "injury", "date_from", "date_until",
                                      F.lit("before").alias("_kind")))
@@ -166,32 +175,45 @@ def form_around_frame(history: DataFrame, rows: DataFrame, n: int = 5) -> DataFr
                                      F.lit(0).cast("bigint").alias("_cnt"), "injury", "date_from", "date_until",
                                      F.lit("after").alias("_kind")))
     )
-    w = Window.partitionBy("code").orderBy("date", "_ord").rowsBetween(Window.unboundedPreceding, 0)
-    total = Window.partitionBy("code")
-    counted = events.withColumn("_upto", F.sum("_cnt").over(w)).withColumn("_total", F.sum("_cnt").over(total))
-    marks = counted.where(F.col("_kind").isNotNull())
-    wanted = marks.select(
-        "code", "injury", "date_from", "date_until", "_kind",
+    running = Window.partitionBy("code").orderBy("date", "_ord").rowsBetween(Window.unboundedPreceding, 0)
+    counted = events.withColumn("_upto", F.sum("_cnt").over(running)).withColumn(
+        "_total", F.sum("_cnt").over(Window.partitionBy("code"))
+    )
+    upto, total = F.col("_upto"), F.col("_total")
+    wanted = counted.where(F.col("_kind").isNotNull()).select(
+        *key, "_kind",
         F.explode(
             F.when(F.col("_kind") == "before",
-                   F.when(F.col("_upto") >= 1,
-                          F.sequence(F.greatest(F.col("_upto") - (n - 1), F.lit(1)), F.col("_upto"))))
-            .otherwise(
-                F.when(F.col("_upto") < F.col("_total"),
-                       F.sequence(F.col("_upto") + 1, F.least(F.col("_upto") + n, F.col("_total")))))
-        ).alias("rn"),
+                   F.when(upto >= 1, F.sequence(F.greatest(upto - (n - 1), F.lit(1)), upto)))
+            .otherwise(F.when(upto < total, F.sequence(upto + 1, F.least(upto + n, total))))
+        ).alias("_want"),
+    )
+    reg = regular.select(F.col("code").alias("_c"), "rn_reg", "rn", "total_points")
+    from_regular = wanted.join(reg, (wanted["code"] == reg["_c"]) & (wanted["_want"] == reg["rn_reg"])).select(
+        *key, "_kind", "rn", "total_points"
+    )
+    irr = irregular.select(F.col("code").alias("_c"), F.col("date").alias("_d"), "rn", "total_points")
+    sides = injuries.crossJoin(F.broadcast(
+        injuries.sparkSession.createDataFrame([("before",), ("after",)], "_kind string")
+    ))
+    from_irregular = sides.join(
+        irr,
+        (sides["code"] == irr["_c"]) & F.when(
+            sides["_kind"] == "before", irr["_d"] < sides["date_from"]
+        ).otherwise(irr["_d"] > sides["date_until"]),
+    ).select(*key, "_kind", "rn", "total_points")
+    candidates = from_regular.unionByName(from_irregular)
+    nearest = Window.partitionBy(*key, "_kind").orderBy(
+        F.when(F.col("_kind") == "before", -F.col("rn")).otherwise(F.col("rn"))
     )
-    pts = numbered.select(F.col("code").alias("_c"), F.col("rn").alias("_rn"), "total_points")
-    got = wanted.join(pts, (wanted["code"] == pts["_c"]) & (wanted["rn"] == pts["_rn"]), "inner")
-    agg = got.groupBy("code", "injury", "date_from", "date_until").agg(
+    kept = candidates.withColumn("_k", F.row_number().over(nearest)).where(F.col("_k") <= n)
+    agg = kept.groupBy(*key).agg(
         F.count(F.when(F.col("_kind") == "before", 1)).cast("int").alias("n_before"),
         F.avg(F.when(F.col("_kind") == "before", F.col("total_points"))).alias("pts_before"),
         F.count(F.when(F.col("_kind") == "after", 1)).cast("int").alias("n_after"),
         F.avg(F.when(F.col("_kind") == "after", F.col("total_points"))).alias("pts_after"),
     )
-    return agg.where((F.col("n_before") > 0) | (F.col("n_after") > 0)).select(
-        "code", "injury", "date_from", "date_until", "n_before", "pts_before", "n_after", "pts_after"
-    )
+    return agg.select(*key, "n_before", "pts_before", "n_after", "pts_after")
 
 
 def form_around_injuries(spark: SparkSession, root: str) -> DataFrame:
@@ -265,3 +287,134 @@ def position_injury_profile(spark: SparkSession, root: str) -> DataFrame:
         F.count_distinct("code").alias("codes"),
         F.avg("days_injured").alias("mean_days"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL statements of what the queries above return, over the input tables registered
+# as views under their own names; the test suite runs them on DuckDB and compares.
+
+_DAYS_SQL = "TRY_CAST(regexp_replace({x}, '[ days]+$', '') AS INTEGER)"
+
+INJURIES_BY_CLUB_SEASON_SQL = f"""
+WITH m AS (
+  SELECT c.short_name AS club, CASE WHEN h.season IN ({I._SEASONS_SQL}) THEN '20' || h.season END AS season,
+         h.transfermarkt_id, h.days, h.injury
+  FROM ({I.UPSERT_INJURY_HISTORY_SQL}) h LEFT JOIN club_names c ON c.long_name = h.current_club
+)
+SELECT club, season, count(*) AS injuries, count(DISTINCT transfermarkt_id) AS players,
+       CAST(sum(COALESCE({_DAYS_SQL.format(x="days")}, 0)) AS BIGINT) AS days
+FROM m WHERE club IS NOT NULL AND season IS NOT NULL AND injury <> 'NA' GROUP BY club, season
+"""
+
+INJURY_TYPE_SUMMARY_SQL = f"""
+WITH h AS (SELECT *, {_DAYS_SQL.format(x="days")} AS d FROM ({I.UPSERT_INJURY_HISTORY_SQL}))
+SELECT injury, count(*) AS injuries, count(DISTINCT transfermarkt_id) AS players, avg(d) AS mean_days,
+       median(d) AS median_days, max(d) AS max_days
+FROM h WHERE injury <> 'NA' AND {I._site_date_sql("date_until")} IS NOT NULL AND d IS NOT NULL
+GROUP BY injury
+"""
+
+_STARTS_SQL = f"""
+(SELECT transfermarkt_id, injury, {I._site_date_sql("date_from")} AS start FROM ({I.UPSERT_INJURY_HISTORY_SQL})
+ WHERE injury <> 'NA' AND {I._site_date_sql("date_from")} IS NOT NULL)
+"""
+
+REINJURY_WITHIN_WINDOW_SQL = f"""
+WITH d AS (SELECT DISTINCT transfermarkt_id, injury, start FROM {_STARTS_SQL}),
+p AS (SELECT *, lag(start) OVER (PARTITION BY transfermarkt_id, injury ORDER BY start) AS previous_date_from FROM d)
+SELECT transfermarkt_id, injury, start AS date_from, previous_date_from,
+       CAST(datediff('day', previous_date_from, start) AS INTEGER) AS gap_days
+FROM p WHERE datediff('day', previous_date_from, start) BETWEEN 1 AND 365
+"""
+
+INJURY_GAPS_PER_PLAYER_SQL = f"""
+WITH d AS (SELECT DISTINCT transfermarkt_id, start FROM {_STARTS_SQL}),
+g AS (SELECT *, datediff('day', lag(start) OVER (PARTITION BY transfermarkt_id ORDER BY start), start) AS gap FROM d)
+SELECT transfermarkt_id, count(*) AS injuries, avg(gap) AS mean_gap_days, CAST(max(gap) AS INTEGER) AS max_gap_days
+FROM g GROUP BY transfermarkt_id HAVING count(*) >= 2
+"""
+
+INJURED_ON_MATCHDAY_SQL = f"""
+WITH m AS (
+  SELECT a.code, a.injury, a.date_from,
+         COALESCE(a.date_until, CASE WHEN h.date_until = '-' THEN DATE '2023-06-30' END) AS date_until
+  FROM ({S.ASSIGN_PLAYER_CODES_SQL}) a JOIN historical_injuries h ON h.injury_id = a.raw_injury_id
+  WHERE a.date_from IS NOT NULL
+), iv AS (SELECT DISTINCT * FROM m WHERE date_until IS NOT NULL),
+r AS (SELECT * FROM ({G.MERGE_GAMEWEEK_CORRECTIONS_SQL}) WHERE date IS NOT NULL)
+SELECT DISTINCT r.id AS player_id, r.code, r.team, r.fixture, r.date, iv.injury, iv.date_from, iv.date_until, r.minutes
+FROM r JOIN iv ON r.code = iv.code AND r.date BETWEEN iv.date_from AND iv.date_until
+"""
+
+SQUAD_INJURY_BURDEN_SQL = f"""
+SELECT team, fixture, date, count(DISTINCT player_id) AS players_out
+FROM ({INJURED_ON_MATCHDAY_SQL}) GROUP BY team, fixture, date
+"""
+
+PLAYER_AVAILABILITY_RATE_SQL = f"""
+WITH r AS (SELECT * FROM ({G.MERGE_GAMEWEEK_CORRECTIONS_SQL}) WHERE date IS NOT NULL),
+hit AS (SELECT DISTINCT player_id, fixture, date FROM ({INJURED_ON_MATCHDAY_SQL}))
+SELECT r.id AS player_id, {G._SEASON_SQL.format(t="r.date")} AS season, count(*) AS fixtures,
+       count(hit.player_id) AS injured, 1.0 - count(hit.player_id) / count(*) AS availability
+FROM r LEFT JOIN hit ON hit.player_id = r.id AND hit.fixture = r.fixture AND hit.date = r.date
+GROUP BY ALL
+"""
+
+RISK_ADJUSTED_VALUE_SQL = f"""
+SELECT player_id, player_name, player_position, current_value, predicted_points, injury_risk,
+       predicted_points * (1 - COALESCE(injury_risk, 0.0) / 10.0) AS adjusted_points,
+       predicted_points * (1 - COALESCE(injury_risk, 0.0) / 10.0) / current_value AS points_per_million
+FROM ({star.DIM_PLAYERS_SQL}) WHERE predicted_points IS NOT NULL AND current_value > 0
+"""
+
+BEST_AVAILABLE_BY_POSITION_SQL = f"""
+WITH injured AS (
+  SELECT DISTINCT a.code FROM ({S.ASSIGN_PLAYER_CODES_SQL}) a
+  JOIN historical_injuries h ON h.injury_id = a.raw_injury_id WHERE h.date_until = '-'
+), ids AS (SELECT DISTINCT g.id FROM gameweeks g JOIN injured USING (code)),
+fit AS (SELECT * FROM ({RISK_ADJUSTED_VALUE_SQL}) v WHERE v.player_id NOT IN (SELECT id FROM ids))
+SELECT player_position, rank, player_id, player_name, current_value, adjusted_points, points_per_million FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY player_position ORDER BY points_per_million DESC, player_id) AS INTEGER) AS rank
+  FROM fit
+) WHERE rank <= 5
+"""
+
+INJURY_RATE_BY_AGE_BAND_SQL = f"""
+SELECT CASE WHEN age IS NULL THEN 'unknown' WHEN age < 21 THEN 'under 21' WHEN age <= 24 THEN '21-24'
+            WHEN age <= 28 THEN '25-28' WHEN age <= 32 THEN '29-32' ELSE '33+' END AS age_band,
+       count(*) AS players,
+       avg(per_season) FILTER (WHERE NOT isinf(per_season)) AS mean_per_season,
+       count(*) FILTER (WHERE per_season = CAST('Infinity' AS DOUBLE)) AS infinite
+FROM ({S.INJURY_RATE_PERCENTILE_SQL}) GROUP BY 1
+"""
+
+POSITION_INJURY_PROFILE_SQL = f"""
+WITH counts AS (SELECT code, position, count(*) AS n FROM gameweeks GROUP BY code, position),
+main AS (SELECT code, position FROM counts QUALIFY row_number() OVER (PARTITION BY code ORDER BY n DESC, position) = 1)
+SELECT m.position, count(*) AS injuries, count(DISTINCT h.code) AS codes, avg(h.days_injured) AS mean_days
+FROM ({S.INJURY_HISTORY_SQL}) h LEFT JOIN main m ON m.code = h.code GROUP BY m.position
+"""
+
+FORM_AROUND_INJURIES_SQL = f"""
+WITH inj AS (SELECT DISTINCT code, injury, date_from, date_until FROM ({S.INJURY_HISTORY_SQL})),
+r AS (SELECT code, date, total_points,
+             row_number() OVER (PARTITION BY code ORDER BY kickoff_time, id, fixture) AS rn
+      FROM ({G.MERGE_GAMEWEEK_CORRECTIONS_SQL}) WHERE date IS NOT NULL),
+b AS (SELECT i.*, r.total_points,
+             row_number() OVER (PARTITION BY i.code, i.injury, i.date_from, i.date_until ORDER BY r.rn DESC) AS k
+      FROM inj i JOIN r ON r.code = i.code AND r.date < i.date_from),
+a AS (SELECT i.*, r.total_points,
+             row_number() OVER (PARTITION BY i.code, i.injury, i.date_from, i.date_until ORDER BY r.rn) AS k
+      FROM inj i JOIN r ON r.code = i.code AND r.date > i.date_until),
+bb AS (SELECT code, injury, date_from, date_until, count(*) AS n, avg(total_points) AS p FROM b WHERE k <= 5 GROUP BY ALL),
+aa AS (SELECT code, injury, date_from, date_until, count(*) AS n, avg(total_points) AS p FROM a WHERE k <= 5 GROUP BY ALL)
+SELECT i.code, i.injury, i.date_from, i.date_until,
+       CAST(COALESCE(bb.n, 0) AS INTEGER) AS n_before, bb.p AS pts_before,
+       CAST(COALESCE(aa.n, 0) AS INTEGER) AS n_after, aa.p AS pts_after
+FROM inj i
+LEFT JOIN bb ON bb.code = i.code AND bb.injury IS NOT DISTINCT FROM i.injury
+            AND bb.date_from IS NOT DISTINCT FROM i.date_from AND bb.date_until IS NOT DISTINCT FROM i.date_until
+LEFT JOIN aa ON aa.code = i.code AND aa.injury IS NOT DISTINCT FROM i.injury
+            AND aa.date_from IS NOT DISTINCT FROM i.date_from AND aa.date_until IS NOT DISTINCT FROM i.date_until
+WHERE bb.n IS NOT NULL OR aa.n IS NOT NULL
+"""

@@ -350,3 +350,18 @@ FIXTURE_SPLIT_VIOLATIONS_SQL = """
 SELECT fixture, CAST(len(string_split(fixture, '-')) AS INTEGER) AS parts, CAST(count(*) AS BIGINT) AS rows
 FROM gameweeks WHERE length(fixture) - length(replace(fixture, '-', '')) <> 1 GROUP BY fixture
 """
+
+GAMEWEEK_SCHEMA_VIOLATIONS_SQL = """
+SELECT id, fixture, ingested_at, rule FROM (
+  SELECT g.*, unnest([
+    CASE WHEN round NOT BETWEEN 1 AND 38 THEN 'round' END,
+    CASE WHEN minutes NOT BETWEEN 0 AND 120 THEN 'minutes' END,
+    CASE WHEN team NOT IN (SELECT short_name FROM club_names) OR team IS NULL THEN 'team' END,
+    CASE WHEN fixture IS DISTINCT FROM (CASE WHEN was_home THEN team || '-' || opponent_team
+                                             ELSE opponent_team || '-' || team END) THEN 'fixture' END,
+    CASE WHEN transfers_balance IS DISTINCT FROM transfers_in - transfers_out THEN 'balance' END,
+    CASE WHEN date IS NOT NULL AND kickoff_time IS NOT NULL AND date <> CAST(kickoff_time AS DATE) THEN 'date' END,
+    CASE WHEN team_h_score IS NULL OR team_a_score IS NULL OR team_h_score < 0 OR team_a_score < 0 THEN 'scores' END
+  ]) AS rule FROM gameweeks g
+) WHERE rule IS NOT NULL
+"""

@@ -315,6 +315,11 @@ def _site_date_sql(x: str) -> str:
     return f"CASE WHEN regexp_full_match({x}, {_DATE_SQL}) THEN CAST(try_strptime({x}, '%b %d, %Y') AS DATE) END"
 
 
+def _dob_sql(x: str) -> str:
+    """'Jun15,1995' respaced to 'Jun 15, 1995' and read as a date."""
+    return _site_date_sql(f"regexp_replace({x}, '^(.{{3}})(.*)(.{{4}})$', '\\1 \\2 \\3')")
+
+
 CLEAN_INJURIES_SQL = f"""
 WITH named AS (
   SELECT * FROM historical_injuries
@@ -322,7 +327,7 @@ WITH named AS (
 ), typed AS (
   SELECT injury_id AS raw_injury_id,
          regexp_replace(player, {_STRIP_SQL}, '', 'g') AS p,
-         {_site_date_sql("regexp_replace(NULLIF(dob, 'NA'), '^(.{3})(.*)(.{4})$', '\\1 \\2 \\3')")} AS dob,
+         {_dob_sql("NULLIF(dob, 'NA')")} AS dob,
          TRY_CAST(NULLIF(height, 'NA') AS INTEGER) AS height,
          NULLIF(nationality, 'NA') AS nationality,
          CASE WHEN int_caps IS NULL OR int_caps = 'NA' THEN 0 ELSE TRY_CAST(int_caps AS INTEGER) END AS int_caps,
@@ -419,3 +424,22 @@ SELECT c.first_name, c.second_name, c.current_club, c.season, c.injury, c.date_f
 FROM ({CLEAN_INJURIES_SQL}) c JOIN historical_injuries h ON h.injury_id = c.raw_injury_id
 WHERE c.season IS NOT NULL AND h.date_until = '-'
 """
+
+RAW_INJURY_VIOLATIONS_SQL = "\nUNION ALL\n".join(
+    [f"SELECT injury_id, 'too_long' AS rule, '{f}' AS field, {f} AS value FROM historical_injuries "
+     f"WHERE length({f}) > {MAX_TEXT}" for f in RAW_FIELDS]
+    + [
+        "SELECT injury_id, 'bad_date', 'date_from', date_from FROM historical_injuries "
+        f"WHERE date_from <> 'NA' AND ({_site_date_sql('date_from')}) IS NULL",
+        "SELECT injury_id, 'bad_date', 'date_until', date_until FROM historical_injuries "
+        f"WHERE date_until NOT IN ('NA', '-') AND ({_site_date_sql('date_until')}) IS NULL",
+        "SELECT injury_id, 'bad_dob', 'dob', dob FROM historical_injuries WHERE dob <> 'NA' AND "
+        f"({_dob_sql('dob')}) IS NULL",
+        "SELECT injury_id, 'bad_days', 'days', days FROM historical_injuries WHERE days <> 'NA' AND "
+        "TRY_CAST(regexp_replace(days, '[ days]+$', '') AS INTEGER) IS NULL",
+        "SELECT injury_id, 'bad_games', 'games_missed', games_missed FROM historical_injuries "
+        "WHERE games_missed NOT IN ('NA', '?', '-') AND NOT regexp_full_match(games_missed, '[0-9]+')",
+        "SELECT injury_id, 'no_name', 'player', player FROM historical_injuries "
+        f"WHERE player = 'NA' OR regexp_replace(player, {_STRIP_SQL}, '', 'g') = ''",
+    ]
+)
