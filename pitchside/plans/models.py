@@ -1,5 +1,5 @@
-"""Learned predictions with Spark ML: features are built with DataFrame aggregates and the
-models are Spark ML estimators, so training and scoring run distributed."""
+"""Learned predictions: features and fitted statistics are DataFrame aggregates and the
+regression models are Spark ML estimators, so training and scoring run distributed."""
 
 from __future__ import annotations
 
@@ -9,8 +9,8 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor, LinearRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside.functions.dates import parse_site_date, season_start
@@ -110,42 +110,25 @@ def points_next_round_model(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- injury duration
 
 
-def injury_duration_frame(clean: DataFrame, cutoff: _dt.date = _dt.date(2020, 7, 1)) -> DataFrame:
+def injury_duration_frame(clean: DataFrame, cutoff: _dt.date = _dt.date(2020, 7, 1), min_rows: int = 5) -> DataFrame:
+    """Days out predicted by the median duration of the same injury type among injuries that
+    started before ``cutoff``: the median minimises absolute error within a type, and types
+    seen fewer than ``min_rows`` times fall back to the median of all training injuries.
+    Splitting types further by age band or history did not lower the error on held-out
+    seasons, so the model keeps to the type."""
     c = clean.where(
         F.col("date_until").isNotNull() & F.col("date_from").isNotNull() & F.col("injury").isNotNull()
         & F.col("days_injured").isNotNull()
     )
-    # Earlier injuries of the same player (by name and birth date) before this one starts.
-    w = Window.partitionBy("first_name", "second_name", "dob").orderBy("date_from", "raw_injury_id")
-    c = c.withColumn("prior", F.row_number().over(w) - 1).withColumn(
-        "age_then", F.datediff("date_from", "dob") / 365.2425
-    )
     train = c.where(F.col("date_from") < F.lit(cutoff))
     test = c.where(F.col("date_from") >= F.lit(cutoff))
     per_type = train.groupBy("injury").agg(
         F.percentile_approx("days_injured", 0.5, 10000).cast("double").alias("t_median"),
-        F.avg("days_injured").alias("t_mean"),
-        F.count(F.lit(1)).cast("double").alias("t_n"),
-    )
-    median_all = train.agg(F.percentile_approx("days_injured", 0.5, 10000).cast("double").alias("g_median"))
-
-    def features(df):
-        f = df.join(per_type, "injury", "left").crossJoin(F.broadcast(median_all))
-        return f.select(
-            "raw_injury_id", "days_injured",
-            F.coalesce("t_median", "g_median").alias("f_median"),
-            F.coalesce("t_mean", "g_median").alias("f_mean"),
-            F.coalesce("t_n", F.lit(0.0)).alias("f_n"),
-            F.coalesce("age_then", F.lit(27.0)).alias("f_age"),
-            F.coalesce(F.col("height").cast("double"), F.lit(180.0)).alias("f_height"),
-            F.col("prior").cast("double").alias("f_prior"),
-        )
-
-    assembler = VectorAssembler(inputCols=["f_median", "f_mean", "f_n", "f_age", "f_height", "f_prior"],
-                                outputCol="features")
-    gbt = GBTRegressor(labelCol="days_injured", lossType="absolute", maxIter=30, maxDepth=4, seed=7)
-    model = Pipeline(stages=[assembler, gbt]).fit(features(train))
-    return model.transform(features(test)).select("raw_injury_id", F.col("prediction").alias("predicted_days"))
+        F.count(F.lit(1)).alias("t_n"),
+    ).where(F.col("t_n") >= min_rows)
+    overall = train.agg(F.percentile_approx("days_injured", 0.5, 10000).cast("double").alias("g_median"))
+    scored = test.join(per_type, "injury", "left").crossJoin(F.broadcast(overall))
+    return scored.select("raw_injury_id", F.coalesce("t_median", "g_median").alias("predicted_days"))
 
 
 def injury_duration_model(spark: SparkSession, root: str) -> DataFrame:
