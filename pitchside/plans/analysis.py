@@ -418,3 +418,27 @@ LEFT JOIN aa ON aa.code = i.code AND aa.injury IS NOT DISTINCT FROM i.injury
             AND aa.date_from IS NOT DISTINCT FROM i.date_from AND aa.date_until IS NOT DISTINCT FROM i.date_until
 WHERE bb.n IS NOT NULL OR aa.n IS NOT NULL
 """
+
+
+def injury_seasonality(spark: SparkSession, root: str) -> DataFrame:
+    """Injuries started per club and calendar month, from the current injury history: when in
+    the season squads lose players. Club is the player's club at the latest scrape."""
+    h = _history(spark, root).withColumn("start", D.parse_site_date("date_from"))
+    h = lookup(h, read_table(spark, root, "club_names"), "current_club", "long_name", "short_name", "club")
+    h = h.where(F.col("club").isNotNull() & F.col("start").isNotNull())
+    return h.groupBy("club", F.month("start").alias("month")).agg(
+        F.count(F.lit(1)).alias("injuries"),
+        F.count_distinct("transfermarkt_id").alias("players"),
+        F.sum(F.coalesce(X.days_count("days"), F.lit(0))).cast("bigint").alias("days"),
+    )
+
+
+INJURY_SEASONALITY_SQL = f"""
+WITH h AS (
+  SELECT c.short_name AS club, {I._site_date_sql("h.date_from")} AS start, h.transfermarkt_id, h.days
+  FROM ({I.UPSERT_INJURY_HISTORY_SQL}) h LEFT JOIN club_names c ON c.long_name = h.current_club
+)
+SELECT club, CAST(month(start) AS INTEGER) AS month, count(*) AS injuries, count(DISTINCT transfermarkt_id) AS players,
+       CAST(sum(COALESCE({_DAYS_SQL.format(x="days")}, 0)) AS BIGINT) AS days
+FROM h WHERE club IS NOT NULL AND start IS NOT NULL GROUP BY club, month(start)
+"""
