@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside.config import MEASURES
+from pitchside.functions.numbers import price
 from pitchside.functions.text import full_name, split_fixture
 from pitchside.operators.checks import key_violations, orphans
 from pitchside.operators.ids import first_per_key, row_ids, surrogate_key
@@ -68,7 +69,7 @@ def players_frame(wide: DataFrame, predictions: DataFrame) -> DataFrame:
         "nationality",
         *[F.col(c).cast("double").alias(c) for c in ("int_caps", "int_goals", "injury_risk")],
         F.col("position").alias("player_position"),
-        (F.col("now_cost") / 10.0).alias("current_value"),
+        price("now_cost").alias("current_value"),
     ).distinct()
     pred = predictions.select(F.col("player_id").alias("_pid"), "predicted_points")
     return dims.join(pred, dims["player_id"] == pred["_pid"], "left").drop("_pid")
@@ -91,7 +92,7 @@ FACT_COLUMNS = ("performance_id", "date_id", "player_id", "team_id", "fixture_id
 def fact_frame(wide: DataFrame) -> DataFrame:
     return wide.select(
         *FACT_COLUMNS,
-        *[(F.col(m) / 10.0).alias("value_at_time") if m == "value" else F.col(m) for m in MEASURES],
+        *[price(m).alias("value_at_time") if m == "value" else F.col(m) for m in MEASURES],
     )
 
 

@@ -71,3 +71,11 @@ def test_violations_report_unreadable_values(spark):
         (1, "bad_date", "date_until"), (1, "bad_days", "days"), (1, "bad_games", "games_missed"),
         (2, "bad_dob", "dob"), (2, "no_name", "player"), (2, "too_long", "injury"),
     }
+
+
+def test_number_helpers(spark):
+    from pitchside.functions.numbers import integer_part, nan_to_null, price
+
+    df = spark.createDataFrame([("487117.0", 55, float("nan")), ("x", None, 1.5)], "t string, v int, d double")
+    got = nan_to_null(df.select(integer_part("t").alias("i"), price("v").alias("p"), "d")).collect()
+    assert [tuple(r) for r in got] == [(487117, 5.5, None), (None, None, 1.5)]

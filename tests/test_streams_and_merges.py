@@ -68,3 +68,44 @@ def test_first_arrivals_stream(spark, sf001, scratch):
     want = feeds.first_arrivals(None, raw)
     assert got.count() == injuries.dedupe_raw_injuries(spark, sf001).count()
     assert got.exceptAll(want).count() == 0
+
+
+def test_stored_tables_merge_run_by_run(spark, sf001, scratch):
+    raw = spark.read.schema(SCHEMAS["historical_injuries"]).parquet(f"{sf001}/historical_injuries.parquet")
+    g = spark.read.schema(SCHEMAS["gameweeks"]).parquet(f"{sf001}/gameweeks.parquet")
+    days = sorted(r[0] for r in raw.select(F.to_date("upload_time")).distinct().collect())
+    for day in days + days[:1]:  # the first run is applied again at the end
+        batch = raw.where(F.to_date("upload_time") == day)
+        hist = injuries.upsert_history_table(spark, batch, scratch)
+        clubs = injuries.club_history_table(spark, batch, scratch)
+    whole = injuries.upsert_history(None, raw)
+    assert hist.exceptAll(whole).count() == 0 and whole.exceptAll(hist).count() == 0
+    want = injuries.player_club_history(spark, sf001)
+    assert clubs.exceptAll(want).count() == 0 and want.exceptAll(clubs).count() == 0
+    for half in (g.where("ingested_at >= '2022-01-01'"), g.where("ingested_at < '2022-01-01'")):
+        cur = gameweeks.merge_into_table(spark, half, scratch)
+    want = gameweeks.corrected_frame(g)
+    assert cur.exceptAll(want).count() == 0 and want.exceptAll(cur).count() == 0
+
+
+def test_jobs_rerun_to_the_same_tables(spark, sf001, scratch):
+    from pitchside.plans import scoring, star
+
+    raw = spark.read.parquet(f"{sf001}/historical_injuries.parquet")
+    clubs = spark.read.parquet(f"{sf001}/club_names.parquet")
+    clean = injuries.clean_job(spark, raw, clubs, scratch)
+    assert clean.count() == injuries.clean_frame(raw, clubs).count()
+    roster = scoring.roster_frame(spark.read.parquet(f"{sf001}/gameweeks.parquet"))
+    rules = spark.read.parquet(f"{sf001}/manual_overrides.parquet")
+    first = sorted(scoring.match_and_score_job(spark, clean, roster, rules, scratch).collect())
+    again = sorted(scoring.match_and_score_job(spark, clean, roster, rules, scratch).collect())
+    assert first == again
+    bios = sinks.read_stored(spark, scratch, "store_player_bios")
+    assert bios.groupBy("code").count().where("count > 1").count() == 0
+    args = [spark.read.parquet(f"{sf001}/{t}.parquet") for t in
+            ("gameweeks", "fantasy_elements", "point_predictions", "calendar_days")]
+    counts = {r.table_name: r.rows for r in star.load_star_job(spark, args[0], bios, *args[1:], scratch).collect()}
+    assert counts["fct_performance"] + counts["fct_rejected"] == args[0].count()
+    fact = sinks.read_stored(spark, scratch, "fct_performance")
+    days = args[3].select("date_actual")
+    assert fact.where("date_id is not null").join(days, fact.date_id == days.date_actual, "left_anti").count() == 0
