@@ -443,3 +443,9 @@ RAW_INJURY_VIOLATIONS_SQL = "\nUNION ALL\n".join(
         f"WHERE player = 'NA' OR regexp_replace(player, {_STRIP_SQL}, '', 'g') = ''",
     ]
 )
+
+EXPORT_INJURY_CSVS_SQL = f"""
+SELECT 'bios' AS extract, count(*) AS rows FROM ({INJURY_BIOS_EXTRACT_SQL})
+UNION ALL SELECT 'closed', count(*) FROM ({CLOSED_INJURIES_EXTRACT_SQL})
+UNION ALL SELECT 'open', count(*) FROM ({OPEN_INJURIES_EXTRACT_SQL})
+"""

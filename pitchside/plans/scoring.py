@@ -314,3 +314,12 @@ SELECT code, season, injury, date_from_day, date_from_mon, date_from_year, date_
        row_number() OVER (ORDER BY raw_injury_id, code) AS injury_id
 FROM ({ASSIGN_PLAYER_CODES_SQL}) WHERE season IS NOT NULL AND date_until IS NOT NULL
 """
+
+MATCH_AND_SCORE_SQL = f"""
+SELECT 'stage_clean_historical_injuries' AS table_name, count(*) AS rows FROM ({ASSIGN_PLAYER_CODES_SQL})
+UNION ALL
+SELECT 'store_player_bios', count(*) FROM (
+  SELECT code FROM ({PLAYER_BIOS_RISK_SQL}) WHERE code IS NOT NULL GROUP BY code HAVING count(*) = 1)
+UNION ALL
+SELECT 'store_historical_injuries', count(*) FROM ({INJURY_HISTORY_SQL})
+"""

@@ -317,3 +317,17 @@ STAR_KEY_VIOLATIONS_SQL = "\nUNION ALL\n".join([
     _key_violation_sql("dim_fixtures", DIM_FIXTURES_SQL, "fixture_id"),
     _key_violation_sql("fct_performance", FCT_PERFORMANCE_SQL, "performance_id"),
 ])
+
+LOAD_STAR_SCHEMA_SQL = f"""
+WITH f AS ({FCT_PERFORMANCE_SQL}),
+ok AS (SELECT f.*, (f.date_id IS NULL OR f.date_id IN (SELECT date_actual FROM calendar_days))
+                   AND (f.player_id IS NULL OR f.player_id IN (SELECT player_id FROM ({DIM_PLAYERS_SQL})))
+                   AND (f.team_id IS NULL OR f.team_id IN (SELECT team_id FROM ({DIM_TEAMS_SQL})))
+                   AND (f.fixture_id IS NULL OR f.fixture_id IN (SELECT fixture_id FROM ({DIM_FIXTURES_SQL}))) AS good
+       FROM f)
+SELECT 'dim_players' AS table_name, count(*) AS rows FROM ({DIM_PLAYERS_SQL})
+UNION ALL SELECT 'dim_teams', count(*) FROM ({DIM_TEAMS_SQL})
+UNION ALL SELECT 'dim_fixtures', count(*) FROM ({DIM_FIXTURES_SQL})
+UNION ALL SELECT 'fct_performance', count(*) FILTER (WHERE good) FROM ok
+UNION ALL SELECT 'fct_rejected', count(*) FILTER (WHERE NOT good) FROM ok
+"""
