@@ -82,6 +82,26 @@ def publish(spark: SparkSession, df: DataFrame, root: str, name: str, staged: st
     return read_stored(spark, root, name)
 
 
+def publish_partitions(spark: SparkSession, df: DataFrame, root: str, name: str, part_col: str) -> None:
+    """Replace only the partitions of table ``name`` (partitioned by ``part_col``) that ``df``
+    holds rows for; other partitions stay as they are. Rows are staged first, then copied in
+    with dynamic partition overwrite."""
+    path = f"{root}/_staging/{name}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").partitionBy(part_col).parquet(path)
+    (
+        spark.read.parquet(path).write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(part_col)
+        .parquet(f"{root}/{name}")
+    )
+    remove_own(spark, path)
+    # A dynamic partition overwrite leaves no success marker at the table root; add it so the
+    # table is seen as published.
+    fs, marker = _fs(spark, f"{root}/{name}/_SUCCESS")
+    if not fs.exists(marker):
+        fs.create(marker, True).close()
+
+
 def publish_many(spark: SparkSession, frames: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
     """Stage every table, then publish them all: no table changes unless all were computed."""
     staged = {name: stage(df, root, name) for name, df in frames.items()}

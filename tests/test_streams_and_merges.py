@@ -43,18 +43,21 @@ def test_history_merge_keeps_latest_and_never_deletes(spark, sf001):
 def test_live_points_stream_restarts_without_double_counting(spark, sf001, scratch):
     g = spark.read.schema(SCHEMAS["gameweeks"]).parquet(f"{sf001}/gameweeks.parquet")
     src = os.path.join(scratch, "deliveries")
-    _split(spark, g, "ingested_at", src)
+    _split(spark, g, "ingested_at", src, parts=6)
     ckpt = os.path.join(scratch, "ckpt")
     q = feeds.start_gameweek_totals(spark, feeds.read_deliveries(spark, src, "gameweeks"), scratch, ckpt,
-                                    feeds.live_points_totals, "live")
+                                    feeds.live_points_totals, "live", feeds.LIVE_POINTS_KEYS)
     q.awaitTermination()
     # A later run on the same checkpoint finds nothing new and must leave the totals alone.
     q = feeds.start_gameweek_totals(spark, feeds.read_deliveries(spark, src, "gameweeks"), scratch, ckpt,
-                                    feeds.live_points_totals, "live")
+                                    feeds.live_points_totals, "live", feeds.LIVE_POINTS_KEYS)
     q.awaitTermination()
     got = sinks.read_stored(spark, scratch, "live")
     want = feeds.live_points_totals(gameweeks.corrected_frame(g))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    current = sinks.read_stored(spark, scratch, "live__current").select(*g.columns)
+    whole = gameweeks.corrected_frame(g)
+    assert current.exceptAll(whole).count() == 0 and whole.exceptAll(current).count() == 0
 
 
 def test_first_arrivals_stream(spark, sf001, scratch):
