@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitchside.functions.dates import season_of
+from pitchside.functions.dates import season_of, season_start
 from pitchside.functions.text import dash_count, full_name
 from pitchside.operators.history import latest_per_key, merge_latest
 from pitchside.operators.joins import small
@@ -31,9 +31,40 @@ def merge_deliveries(stored: DataFrame | None, delivery: DataFrame) -> DataFrame
     return merge_latest(stored, delivery, IDENTITY, ["ingested_at"])
 
 
-def merge_into_table(spark: SparkSession, delivery: DataFrame, warehouse: str, name: str = "gameweeks_current") -> DataFrame:
+MAX_TOUCHED_SEASONS = 1_000
+
+
+def touched_seasons(delivery: DataFrame) -> list:
+    """Seasons (by starting year) a delivery has rows in, with their neighbours, since a
+    calendar week can straddle two seasons; NULL stands for rows without kickoff. The list is
+    bounded by the seasons present in one delivery and checked."""
+    rows = delivery.select(season_start("kickoff_time").alias("s")).distinct().limit(MAX_TOUCHED_SEASONS + 1).collect()
+    if len(rows) > MAX_TOUCHED_SEASONS:
+        raise ValueError("a delivery touches too many seasons for a partial rewrite")
+    years = {r[0] for r in rows}
+    near = sorted({y + d for y in years if y is not None for d in (-1, 0, 1)})
+    return near + ([None] if None in years else [])
+
+
+def in_seasons(df: DataFrame, seasons: list) -> DataFrame:
+    """Rows of the season-partitioned current table in ``seasons`` (pruned to those folders)."""
+    known = [x for x in seasons if x is not None]
+    cond = F.col("_season").isin(*known) if known else F.lit(False)
+    if None in seasons:
+        cond = cond | F.col("_season").isNull()
+    return df.where(cond)
+
+
+def merge_into_table(spark: SparkSession, delivery: DataFrame, warehouse: str, name: str = "gameweeks_current",
+                     seasons: list | None = None) -> DataFrame:
+    """Merge a delivery into the stored current table, partitioned by season: only the seasons
+    the delivery touches are read and rewritten. Returns the whole current table."""
+    seasons = touched_seasons(delivery) if seasons is None else seasons
+    batch = delivery.withColumn("_season", season_start("kickoff_time"))
     stored = sinks.read_stored(spark, warehouse, name) if sinks.table_exists(spark, warehouse, name) else None
-    return sinks.publish(spark, merge_deliveries(stored, delivery), warehouse, name)
+    stored = None if stored is None else in_seasons(stored, seasons)
+    sinks.publish_partitions(spark, merge_latest(stored, batch, IDENTITY, ["ingested_at"]), warehouse, name, "_season")
+    return sinks.read_stored(spark, warehouse, name).select(*delivery.columns)
 
 
 def _gw(spark, root, columns=None):
