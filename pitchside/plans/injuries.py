@@ -11,10 +11,10 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchside.config import BIO_COLUMNS, INJURY_COLUMNS, MAX_TEXT, RAW_FIELDS
+from pitchside.config import BIO_COLUMNS, INJURY_COLUMNS, MAX_TEXT, RAW_FIELDS, season_labels
 from pitchside.functions import dates as D
 from pitchside.functions import text as X
-from pitchside.operators.history import latest_per_key, merge_latest, value_versions
+from pitchside.operators.history import merge_latest, value_versions
 from pitchside.operators.joins import lookup
 from pitchside.sources import sinks
 from pitchside.sources.tables import read_table
@@ -308,7 +308,7 @@ def export_injury_csvs(spark: SparkSession, root: str) -> DataFrame:
 _WS_SQL = r"[\s\p{Z}\x0b\x1c-\x1f\x85]"
 _STRIP_SQL = f"'^{_WS_SQL}+|{_WS_SQL}+$'"
 _DATE_SQL = "'(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) [0-9]{1,2}, [0-9]{4}'"
-_SEASONS_SQL = ", ".join(f"'{short}'" for short, _ in __import__("pitchside.config", fromlist=["x"]).season_labels())
+_SEASONS_SQL = ", ".join(f"'{short}'" for short, _ in season_labels())
 
 
 def _site_date_sql(x: str) -> str:
