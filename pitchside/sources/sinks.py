@@ -123,8 +123,11 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read a folder written by ``write_csv``: an unquoted empty field is NULL, a quoted empty
+    field is the empty string."""
     return (
         spark.read.schema(schema)
+        .option("nullValue", "\u0000")
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')

@@ -68,3 +68,30 @@ def test_export_round_trip(spark, sf001, scratch):
     back = read_csv(spark, f"{scratch}/bios", bios.schema)
     assert counts["bios"] == bios.count() == back.count()
     assert back.exceptAll(bios).count() == 0
+
+
+def test_export_keeps_spaces_and_quotes_and_reruns(spark, scratch):
+    import datetime as dt
+
+    from pitchside.config import RAW_FIELDS
+    from pitchside.sources.sinks import read_csv
+    from pitchside.sources.tables import SCHEMAS
+
+    def row(i, injury, player="Ana de Silva", until="Jan 26, 2022"):
+        vals = dict(zip(RAW_FIELDS, ["7", player, "Jun15,1995", "185", "Portugal", "1", "0", "Arsenal FC", "9",
+                                     "21/22", injury, "Jan 5, 2022", until, "21 days", "4"]))
+        return (i, *[vals[f] for f in RAW_FIELDS], dt.datetime(2023, 6, 30, 3, 15))
+
+    # Made-up rows with awkward text: quotes, commas, outer spaces, a newline and an open injury.
+    raw = spark.createDataFrame([
+        row(1, 'Knee "ACL", left'), row(2, "  padded  "), row(3, "two\nlines"), row(4, "open one", until="-"),
+        row(5, "", player="Bo  Two Spaces"),
+    ], SCHEMAS["historical_injuries"])
+    clubs = spark.createDataFrame([("Arsenal FC", "Arsenal")], "long_name string, short_name string")
+    first = {r.extract: r.rows for r in injuries.export_csvs(spark, raw, clubs, scratch).collect()}
+    again = {r.extract: r.rows for r in injuries.export_csvs(spark, raw, clubs, scratch).collect()}
+    assert first == again == {"bios": 2, "closed": 4, "open": 1}
+    clean = injuries.clean_frame(raw, clubs, keep_raw_until=True)
+    for name, frame in (("closed", injuries.closed_extract(clean)), ("open", injuries.open_extract(clean))):
+        back = read_csv(spark, f"{scratch}/{name}", frame.schema)
+        assert back.exceptAll(frame).count() == 0 and frame.exceptAll(back).count() == 0
