@@ -102,8 +102,37 @@ def publish_partitions(spark: SparkSession, df: DataFrame, root: str, name: str,
         fs.create(marker, True).close()
 
 
+def conform(df: DataFrame, schema) -> DataFrame:
+    """Bind ``df`` to ``schema`` by column name: declared columns in declared order and types.
+    Text read as an integer goes through double first, so '487117.0' is 487117."""
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    missing = [f.name for f in schema.fields if f.name not in df.columns]
+    if missing:
+        raise ValueError(f"columns missing for the table definition: {missing}")
+    cols = []
+    for f in schema.fields:
+        c = F.col(f.name)
+        source = df.schema[f.name].dataType
+        if isinstance(source, T.StringType) and isinstance(f.dataType, T.IntegralType):
+            c = c.try_cast("double").cast(f.dataType)
+        elif source != f.dataType:
+            c = c.cast(f.dataType)
+        cols.append(c.alias(f.name))
+    return df.select(*cols)
+
+
+def reloaded(spark: SparkSession, df: DataFrame, root: str, name: str) -> DataFrame:
+    """``df`` conformed to the definition of the stored table ``name`` when it exists, so a
+    reload keeps the table's columns and types."""
+    return conform(df, read_stored(spark, root, name).schema) if table_exists(spark, root, name) else df
+
+
 def publish_many(spark: SparkSession, frames: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
-    """Stage every table, then publish them all: no table changes unless all were computed."""
+    """Stage every table, then publish them all: no table changes unless all were computed.
+    Tables that exist already keep their definition."""
+    frames = {name: reloaded(spark, df, root, name) for name, df in frames.items()}
     staged = {name: stage(df, root, name) for name, df in frames.items()}
     return {name: publish(spark, None, root, name, staged=path) for name, path in staged.items()}
 

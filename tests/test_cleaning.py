@@ -79,3 +79,16 @@ def test_number_helpers(spark):
     df = spark.createDataFrame([("487117.0", 55, float("nan")), ("x", None, 1.5)], "t string, v int, d double")
     got = nan_to_null(df.select(integer_part("t").alias("i"), price("v").alias("p"), "d")).collect()
     assert [tuple(r) for r in got] == [(487117, 5.5, None), (None, None, 1.5)]
+
+
+def test_conform_binds_by_name_and_casts(spark):
+    import pytest
+    from pyspark.sql import types as T
+
+    from pitchside.sources.sinks import conform
+
+    df = spark.createDataFrame([("487117.0", 2.5, "x")], "code string, risk double, extra string")
+    schema = T.StructType([T.StructField("risk", T.IntegerType()), T.StructField("code", T.LongType())])
+    assert [tuple(r) for r in conform(df, schema).collect()] == [(2, 487117)]
+    with pytest.raises(ValueError):
+        conform(df, T.StructType([T.StructField("absent", T.LongType())]))
