@@ -95,3 +95,20 @@ def test_export_keeps_spaces_and_quotes_and_reruns(spark, scratch):
     for name, frame in (("closed", injuries.closed_extract(clean)), ("open", injuries.open_extract(clean))):
         back = read_csv(spark, f"{scratch}/{name}", frame.schema)
         assert back.exceptAll(frame).count() == 0 and frame.exceptAll(back).count() == 0
+
+
+def test_daily_refresh_resumes_after_a_stop(spark, sf001):
+    import tempfile
+
+    from pitchside.plans import harvest, refresh
+    from pitchside.sources.runlog import StageLog
+
+    whole = tempfile.mkdtemp(prefix="pitchside-refresh-")
+    stopped = tempfile.mkdtemp(prefix="pitchside-refresh-")
+    want = sorted(refresh.daily_refresh_job(spark, sf001, whole).collect())
+    # A run that stopped after its first stage: the harvest tables exist and are marked done.
+    harvest.harvest_job(spark, spark.read.parquet(f"{sf001}/web_pages.parquet"), stopped, source=sf001)
+    StageLog(spark, stopped, harvest.run_key("daily", refresh.RUN_TS, sf001)).mark("harvest")
+    got = sorted(refresh.daily_refresh_job(spark, sf001, stopped).collect())
+    assert got == want
+    assert dict(want)["fct_performance"] > 0
