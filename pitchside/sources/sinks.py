@@ -165,3 +165,15 @@ def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
         .option("multiLine", True)
         .csv(path)
     )
+
+
+def write_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None, batch_size: int = 10_000) -> None:
+    """Replace a database table's rows over JDBC. ``truncate`` keeps the table definition (its
+    keys and types) instead of dropping and recreating it; rows go in batches."""
+    w = (
+        df.write.format("jdbc").mode("overwrite").option("url", url).option("dbtable", table)
+        .option("truncate", "true").option("batchsize", batch_size)
+    )
+    for k, v in (properties or {}).items():
+        w = w.option(k, v)
+    w.save()

@@ -65,3 +65,20 @@ def read_table(spark: SparkSession, root: str, name: str, columns=None) -> DataF
 
 def gameweek_schema() -> T.StructType:
     return SCHEMAS["gameweeks"]
+
+
+def read_jdbc(spark: SparkSession, url: str, table: str, name: str | None = None, properties: dict | None = None,
+              partition_column: str | None = None, bounds: tuple[int, int] | None = None,
+              partitions: int = 1) -> DataFrame:
+    """Scan a database table over JDBC, bound to the declared schema of ``name`` when given.
+    With ``partition_column`` and ``bounds`` the scan is split into ``partitions`` range reads."""
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    for k, v in (properties or {}).items():
+        reader = reader.option(k, v)
+    if partition_column and bounds:
+        reader = (reader.option("partitionColumn", partition_column).option("lowerBound", bounds[0])
+                  .option("upperBound", bounds[1]).option("numPartitions", partitions))
+    df = reader.load()
+    if name in SCHEMAS:
+        df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields])
+    return df
