@@ -12,6 +12,7 @@ _ALL_WS = rf"(?U){_WS}+"
 
 
 def col(c) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 

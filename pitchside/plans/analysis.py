@@ -73,6 +73,8 @@ def reinjury_within_window(spark: SparkSession, root: str, window_days: int = 36
 
 
 def injury_gaps_per_player(spark: SparkSession, root: str) -> DataFrame:
+    """Per player with two or more distinct injury start dates: their number and the mean and
+    largest gap in days between consecutive starts."""
     d = _starts(spark, root).select("transfermarkt_id", "start").distinct()
     w = Window.partitionBy("transfermarkt_id").orderBy("start")
     gaps = d.withColumn("gap", F.datediff("start", F.lag("start").over(w)))
@@ -104,6 +106,7 @@ def covered_days(intervals: DataFrame) -> DataFrame:
 
 
 def on_matchday_frame(rows: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Gameweek rows joined to the injury intervals covering their date, on (code, day)."""
     days = covered_days(intervals).withColumnRenamed("code", "_icode").withColumnRenamed("date", "_idate")
     r = rows.where(F.col("date").isNotNull()).select("id", "code", "team", "fixture", "date", "minutes")
     j = r.join(days, (r["code"] == days["_icode"]) & (r["date"] == days["_idate"]), "inner")
@@ -124,6 +127,7 @@ def injured_on_matchday(spark: SparkSession, root: str) -> DataFrame:
 
 
 def squad_injury_burden(spark: SparkSession, root: str) -> DataFrame:
+    """Number of distinct injured players per team and fixture."""
     m = injured_on_matchday(spark, root)
     return m.groupBy("team", "fixture", "date").agg(F.count_distinct("player_id").alias("players_out"))
 
@@ -217,6 +221,7 @@ def form_around_frame(history: DataFrame, rows: DataFrame, n: int = 5) -> DataFr
 
 
 def form_around_injuries(spark: SparkSession, root: str) -> DataFrame:
+    """Mean points in the five fixtures before each closed injury and the five after the return."""
     history = S.injury_history(spark, root)
     return form_around_frame(history, G.corrected(spark, root))
 
@@ -225,6 +230,7 @@ def form_around_injuries(spark: SparkSession, root: str) -> DataFrame:
 
 
 def risk_adjusted_frame(players: DataFrame) -> DataFrame:
+    """Predicted points discounted by injury risk, and per million of current price."""
     p = players.where(F.col("predicted_points").isNotNull() & (F.col("current_value") > 0))
     adjusted = F.col("predicted_points") * (1 - F.coalesce("injury_risk", F.lit(0.0)) / 10.0)
     return p.select(
@@ -235,6 +241,7 @@ def risk_adjusted_frame(players: DataFrame) -> DataFrame:
 
 
 def risk_adjusted_value(spark: SparkSession, root: str) -> DataFrame:
+    """Risk-adjusted predicted points per million for every priced player with a prediction."""
     return risk_adjusted_frame(star.dim_players(spark, root))
 
 
@@ -258,6 +265,7 @@ def best_available_by_position(spark: SparkSession, root: str, top: int = 5) ->
 
 
 def injury_rate_by_age_band(spark: SparkSession, root: str) -> DataFrame:
+    """Players, mean finite games missed per season and infinite rates per age band."""
     r = S.injury_rate_percentile(spark, root)
     age = F.col("age")
     band = (

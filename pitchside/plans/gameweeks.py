@@ -72,10 +72,12 @@ def _gw(spark, root, columns=None):
 
 
 def corrected(spark: SparkSession, root: str) -> DataFrame:
+    """The corrected current feed: latest delivered version of each player-fixture row."""
     return corrected_frame(_gw(spark, root))
 
 
 def with_season(df: DataFrame) -> DataFrame:
+    """Adds the '2020/21'-style season of the kickoff."""
     return df.withColumn("season", season_of("kickoff_time"))
 
 
@@ -97,6 +99,8 @@ def late_gameweek_rows(spark: SparkSession, root: str, lateness_days: int = 7) -
 
 
 def player_season_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Appearances and summed minutes, points, goals, assists, clean sheets, bonus and expected
+    goals per player and season."""
     g = with_season(corrected(spark, root))
     return g.groupBy(F.col("id").alias("player_id"), "season").agg(
         F.count_if(F.col("minutes") > 0).alias("appearances"),
@@ -171,6 +175,7 @@ def price_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def transfer_trends(spark: SparkSession, root: str, top: int = 5) -> DataFrame:
+    """The ``top`` most transferred-in players of each round of each season."""
     g = _played(spark, root)
     per = g.groupBy("season", "round", F.col("id").alias("player_id")).agg(
         F.sum("transfers_in").cast("bigint").alias("transfers_in")
@@ -182,6 +187,7 @@ def transfer_trends(spark: SparkSession, root: str, top: int = 5) -> DataFrame:
 
 
 def expected_vs_actual(spark: SparkSession, root: str, min_minutes: int = 900) -> DataFrame:
+    """Goals against expected goals per player and season, for players with ``min_minutes`` or more."""
     g = _played(spark, root)
     per = g.groupBy(F.col("id").alias("player_id"), "season").agg(
         F.sum("minutes").cast("bigint").alias("minutes"),
@@ -195,6 +201,7 @@ def expected_vs_actual(spark: SparkSession, root: str, min_minutes: int = 900) -
 
 
 def value_for_money(spark: SparkSession, root: str) -> DataFrame:
+    """Points per million of average price per player and season."""
     g = _played(spark, root)
     per = g.groupBy(F.col("id").alias("player_id"), "season").agg(
         F.sum("total_points").cast("bigint").alias("points"),
@@ -208,6 +215,7 @@ def value_for_money(spark: SparkSession, root: str) -> DataFrame:
 
 
 def home_away_split(spark: SparkSession, root: str) -> DataFrame:
+    """Games and mean points at home and away per player, over fixtures actually played."""
     g = corrected(spark, root).where(F.col("minutes") > 0)
     home = F.col("was_home")
     return g.groupBy(F.col("id").alias("player_id")).agg(
@@ -254,6 +262,7 @@ def gameweek_violations_frame(g: DataFrame, clubs: DataFrame) -> DataFrame:
 
 
 def gameweek_schema_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Feed rows that break the schema or internal consistency, one row per rule broken."""
     return gameweek_violations_frame(_gw(spark, root), read_table(spark, root, "club_names"))
 
 

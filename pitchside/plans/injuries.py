@@ -117,14 +117,17 @@ def clean_injuries(spark: SparkSession, root: str) -> DataFrame:
 
 
 def injury_bios_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct player biographies of the cleaned rows."""
     return bios_extract(clean_injuries(spark, root))
 
 
 def closed_injuries_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Finished injuries with a known season, from the cleaned rows."""
     return closed_extract(clean_injuries(spark, root))
 
 
 def open_injuries_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Injuries still open when scraped, with a known season, from the cleaned rows."""
     return open_extract(clean_frame(_raw(spark, root), _clubs(spark, root), keep_raw_until=True))
 
 
@@ -148,6 +151,7 @@ def season_label_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedupe_frame(raw: DataFrame) -> DataFrame:
+    """One row per distinct raw content with copies, first id and first and last landing."""
     return raw.groupBy(*RAW_FIELDS).agg(
         F.count(F.lit(1)).alias("copies"),
         F.min("injury_id").alias("first_injury_id"),

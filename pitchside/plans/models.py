@@ -39,6 +39,8 @@ def _labels(starts: DataFrame, season: int) -> DataFrame:
 
 
 def injury_next_season_frame(history: DataFrame, train_season: int = 2021, score_season: int = 2022) -> DataFrame:
+    """Logistic regression of 'injured in a season' on the player's injury counts in the seasons
+    before; trained on ``train_season`` and applied with the history up to ``score_season``."""
     h = history.where(F.col("transfermarkt_id") != "NA").withColumn("d", parse_site_date("date_from"))
     starts = h.where(F.col("d").isNotNull()).select("transfermarkt_id", season_start("d").alias("s"))
     players = starts.select("transfermarkt_id").distinct()
@@ -65,6 +67,8 @@ def injury_next_season_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def points_next_round_frame(rows: DataFrame, cutoff: _dt.datetime = _dt.datetime(2023, 1, 1)) -> DataFrame:
+    """Linear regression of points on earlier form, opponent, venue, round and position, trained on
+    fixtures before ``cutoff`` and applied to every later fixture."""
     r = rows.where(F.col("kickoff_time").isNotNull())
     train = r.where(F.col("kickoff_time") < F.lit(cutoff))
     later = r.where(F.col("kickoff_time") >= F.lit(cutoff))

@@ -27,6 +27,7 @@ TABLES = (
 
 
 def daily_refresh_job(spark: SparkSession, root: str, warehouse: str, run_ts=RUN_TS, as_of=AS_OF) -> DataFrame:
+    """Run the four stages for one run date into ``warehouse`` and return each written table's row count."""
     log = StageLog(spark, warehouse, harvest.run_key("daily", run_ts, root))
 
     def stage(name, work):

@@ -45,6 +45,7 @@ def roster_frame(gameweeks: DataFrame) -> DataFrame:
 
 
 def match_input(clean: DataFrame, extra=()) -> DataFrame:
+    """Cleaned rows with the club named ``team``, in the matched column order."""
     return clean.withColumnRenamed("current_club", "team").select(*MATCH_INPUT, *extra)
 
 
@@ -77,6 +78,7 @@ def per_season_rate(games, age):
 
 
 def rate_frame(career: DataFrame) -> DataFrame:
+    """Games missed per season since 18 and its average-rank percentile per player biography."""
     rated = career.withColumn("per_season", per_season_rate("games_missed", "age"))
     return average_percentile(rated, "per_season").select(*PLAYER_KEY, "per_season", "percentile")
 
@@ -111,6 +113,7 @@ def _inputs(spark: SparkSession, root: str, keep_raw_until: bool = False):
 
 
 def assign_player_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned injury rows with the fantasy code of the first hitting cascade pass, after code patches."""
     clean, roster, rules = _inputs(spark, root)
     return assign_codes(clean, roster, rules)
 
@@ -157,19 +160,23 @@ def match_pass_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def career_games_missed(spark: SparkSession, root: str) -> DataFrame:
+    """Total games missed per matched player biography."""
     return career_frame(assign_player_codes(spark, root))
 
 
 def injury_rate_percentile(spark: SparkSession, root: str) -> DataFrame:
+    """Games missed per season since age 18 and its average-rank percentile per matched player."""
     return rate_frame(career_games_missed(spark, root))
 
 
 def player_bios_risk(spark: SparkSession, root: str) -> DataFrame:
+    """One biography per matched player with injury risk 0-10, after risk patches."""
     clean, roster, rules = _inputs(spark, root)
     return risk_frame(rate_frame(career_frame(assign_codes(clean, roster, rules))), rules)
 
 
 def injury_history(spark: SparkSession, root: str) -> DataFrame:
+    """Closed injuries of matched players with gap-free injury ids."""
     return history_frame(assign_player_codes(spark, root))
 
 
@@ -207,6 +214,7 @@ def match_and_score_job(spark: SparkSession, clean: DataFrame, roster: DataFrame
 
 
 def match_and_score(spark: SparkSession, root: str) -> DataFrame:
+    """Whole match-and-score run into the warehouse folder of this input; returns the written row counts."""
     clean, roster, rules = _inputs(spark, root)
     return match_and_score_job(spark, clean, roster, rules, sinks.warehouse_for(spark, root))
 

@@ -62,6 +62,7 @@ def wide_frame(gameweeks: DataFrame, bios: DataFrame, elements: DataFrame) -> Da
 
 
 def players_frame(wide: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Player dimension: distinct player attributes with current value and predicted points."""
     dims = wide.select(
         "player_id",
         F.col("name").alias("player_name"),
@@ -76,10 +77,12 @@ def players_frame(wide: DataFrame, predictions: DataFrame) -> DataFrame:
 
 
 def teams_frame(wide: DataFrame) -> DataFrame:
+    """Team dimension: each surrogate team id with its club name."""
     return wide.select("team_id", "team").distinct()
 
 
 def fixtures_frame(wide: DataFrame) -> DataFrame:
+    """Fixture dimension: teams, scores and round from the first row of each fixture id."""
     return first_per_key(
         wide, "fixture_id", "performance_id",
         ["home_team", "away_team", "team_h_score", "team_a_score", "round"],
@@ -90,6 +93,7 @@ FACT_COLUMNS = ("performance_id", "date_id", "player_id", "team_id", "fixture_id
 
 
 def fact_frame(wide: DataFrame) -> DataFrame:
+    """Performance fact: keys and the 28 measures, price as a decimal."""
     return wide.select(
         *FACT_COLUMNS,
         *[price(m).alias("value_at_time") if m == "value" else F.col(m) for m in MEASURES],
@@ -105,22 +109,27 @@ def _wide(spark: SparkSession, root: str) -> DataFrame:
 
 
 def performance_wide(spark: SparkSession, root: str) -> DataFrame:
+    """Every feed row with surrogate keys, biography, injury risk and current price."""
     return _wide(spark, root)
 
 
 def dim_players(spark: SparkSession, root: str) -> DataFrame:
+    """Player dimension."""
     return players_frame(_wide(spark, root), read_table(spark, root, "point_predictions"))
 
 
 def dim_teams(spark: SparkSession, root: str) -> DataFrame:
+    """Team dimension."""
     return teams_frame(_wide(spark, root))
 
 
 def dim_fixtures(spark: SparkSession, root: str) -> DataFrame:
+    """Fixture dimension."""
     return fixtures_frame(_wide(spark, root))
 
 
 def fct_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Performance fact rows."""
     return fact_frame(_wide(spark, root))
 
 
@@ -148,6 +157,7 @@ def orphan_report(fact: DataFrame, fks) -> DataFrame:
 
 
 def star_orphan_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Fact foreign-key values with no row in their dimension or the calendar."""
     wide = _wide(spark, root)
     fks = _foreign_keys(
         read_table(spark, root, "calendar_days", ["date_actual"]),
@@ -158,6 +168,7 @@ def star_orphan_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def key_report(tables) -> DataFrame:
+    """Repeated or NULL primary keys of several tables, as (table_name, key_value, occurrences)."""
     parts = [
         key_violations(df, key).select(
             F.lit(name).alias("table_name"), F.col(key).cast("string").alias("key_value"), "occurrences"
@@ -223,6 +234,7 @@ def load_star_job(spark: SparkSession, gameweeks: DataFrame, bios: DataFrame, el
 
 
 def load_star_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Whole star-schema load into the warehouse folder of this input; returns the row counts."""
     return load_star_job(
         spark,
         read_table(spark, root, "gameweeks"),

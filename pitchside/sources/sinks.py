@@ -31,6 +31,7 @@ def warehouse_for(spark: SparkSession, source: str) -> str:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
+    """The session's checkpoint directory; jobs need it for checkpoints and default tables."""
     ckpt = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not ckpt:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
@@ -44,15 +45,18 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
 
 
 def table_exists(spark: SparkSession, root: str, name: str) -> bool:
+    """Whether table ``name`` was published under ``root``."""
     return path_exists(spark, f"{root}/{name}/_SUCCESS")
 
 
 def read_stored(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The published table ``name`` under ``root``."""
     return spark.read.parquet(f"{root}/{name}")
 
 

@@ -51,6 +51,7 @@ SCHEMAS: dict[str, T.StructType] = {
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of input table ``name`` under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
@@ -64,6 +65,7 @@ def read_table(spark: SparkSession, root: str, name: str, columns=None) -> DataF
 
 
 def gameweek_schema() -> T.StructType:
+    """Declared schema of the gameweek feed."""
     return SCHEMAS["gameweeks"]
 
 
