@@ -5,9 +5,10 @@ Ties share their mean rank, NULL stays NULL, +Infinity ranks above every finite
 Neither ``percent_rank`` nor ``cume_dist`` has these semantics.
 
 The values are first reduced to one row per distinct value (partial aggregation, so a value
-held by a third of all rows costs one map-side counter). The cumulative count runs over that
-small table; the result is joined back, and the join is broadcast by AQE when the table is
-small, which it is for the rounded rates ranked here.
+held by a third of all rows costs one map-side counter). The counts below each value are a
+prefix sum over the distinct values: they are range-partitioned and checkpointed, each
+partition sums its own rows in order, and a per-partition total, prefix-summed over the few
+partitions, gives each partition's offset. No step holds all distinct values in one task.
 """
 
 from __future__ import annotations
@@ -16,17 +17,39 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def prefix_counts(counts: DataFrame, value_col: str, n_col: str, partitions: int | None = None) -> DataFrame:
+    """Add ``_below``, the sum of ``n_col`` over all rows with a smaller ``value_col``
+    (``value_col`` must be unique), and ``_all``, the sum over every row."""
+    spark = counts.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (
+        counts.repartitionByRange(n, value_col)
+        .sortWithinPartitions(value_col)
+        .withColumn("_pc_part", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    # One row per partition: bounded by the partition count, so it is broadcast.
+    totals = ranged.groupBy("_pc_part").agg(F.sum(n_col).alias("_pc_total"))
+    earlier = Window.orderBy("_pc_part").rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    offsets = F.broadcast(
+        totals.withColumn("_pc_offset", F.coalesce(F.sum("_pc_total").over(earlier), F.lit(0)))
+        .withColumn("_all", F.sum("_pc_total").over(everything))
+        .drop("_pc_total")
+    )
+    within = Window.partitionBy("_pc_part").orderBy(value_col).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        ranged.join(offsets, "_pc_part")
+        .withColumn("_below", F.col("_pc_offset") + F.coalesce(F.sum(n_col).over(within), F.lit(0)))
+        .drop("_pc_part", "_pc_offset")
+    )
+
+
 def value_percentiles(df: DataFrame, value_col: str, out_col: str = "percentile") -> DataFrame:
     """One row per distinct non-null ``value_col`` with its average-rank percentile."""
     counts = df.where(F.col(value_col).isNotNull()).groupBy(value_col).agg(F.count(F.lit(1)).alias("_n"))
-    below = Window.orderBy(value_col).rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return counts.select(
-        value_col,
-        (
-            (F.coalesce(F.sum("_n").over(below), F.lit(0)) + (F.col("_n") + 1) / 2.0)
-            / F.sum("_n").over(everything)
-        ).alias(out_col),
+    return prefix_counts(counts, value_col, "_n").select(
+        value_col, ((F.col("_below") + (F.col("_n") + 1) / 2.0) / F.col("_all")).alias(out_col)
     )
 
 

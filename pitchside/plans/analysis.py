@@ -197,9 +197,7 @@ def form_around_frame(history: DataFrame, rows: DataFrame, n: int = 5) -> DataFr
         *key, "_kind", "rn", "total_points"
     )
     irr = irregular.select(F.col("code").alias("_c"), F.col("date").alias("_d"), "rn", "total_points")
-    sides = injuries.crossJoin(F.broadcast(
-        injuries.sparkSession.createDataFrame([("before",), ("after",)], "_kind string")
-    ))
+    sides = injuries.withColumn("_kind", F.explode(F.array(F.lit("before"), F.lit("after"))))
     from_irregular = sides.join(
         irr,
         (sides["code"] == irr["_c"]) & F.when(
