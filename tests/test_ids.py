@@ -28,3 +28,10 @@ def test_star_keys_first_seen(spark):
     assert got == [(1, 1, 1), (2, 2, 2), (3, 3, 1)]
     first = {r.fixture_id: r.h for r in first_per_key(keyed, "fixture_id", "performance_id", ["h"]).collect()}
     assert first == {1: 2, 2: 1}
+
+
+def test_shuffle_partitions_sizing():
+    from pitchside.session import shuffle_partitions
+
+    assert shuffle_partitions(0, 8) == 24
+    assert shuffle_partitions(100 * 1024 ** 4, 8000) == 819200
