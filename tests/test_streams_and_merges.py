@@ -112,3 +112,47 @@ def test_jobs_rerun_to_the_same_tables(spark, sf001, scratch):
     fact = sinks.read_stored(spark, scratch, "fct_performance")
     days = args[3].select("date_actual")
     assert fact.where("date_id is not null").join(days, fact.date_id == days.date_actual, "left_anti").count() == 0
+
+
+def _feed_rows(spark, rows):
+    """Gameweek rows with only the fields the weekly stream reads set; made up for the test."""
+    names = SCHEMAS["gameweeks"].names
+    full = []
+    for r in rows:
+        d = dict.fromkeys(names)
+        d.update(r)
+        full.append(tuple(d[n] for n in names))
+    return spark.createDataFrame(full, SCHEMAS["gameweeks"])
+
+
+def test_watermark_drops_deliveries_far_behind(spark, scratch):
+    t0 = dt.datetime(2022, 3, 7, 15)  # a Monday
+    src = os.path.join(scratch, "late")
+    batches = [
+        [dict(id=1, team="A", fixture="A-B", kickoff_time=t0, total_points=3, ingested_at=t0)],
+        [dict(id=2, team="A", fixture="A-C", kickoff_time=t0 + dt.timedelta(days=60), total_points=5,
+              ingested_at=t0 + dt.timedelta(days=60))],
+        # 59 days behind the latest kickoff: dropped. 10 days behind: kept.
+        [dict(id=3, team="A", fixture="A-D", kickoff_time=t0 + dt.timedelta(days=1), total_points=7,
+              ingested_at=t0 + dt.timedelta(days=61)),
+         dict(id=4, team="A", fixture="A-E", kickoff_time=t0 + dt.timedelta(days=50), total_points=11,
+              ingested_at=t0 + dt.timedelta(days=61))],
+    ]
+    for b in batches:
+        _feed_rows(spark, b).coalesce(1).write.mode("append").parquet(src)
+    q = feeds.start_late_drop_points(spark, feeds.read_deliveries(spark, src, "gameweeks"), scratch,
+                                     os.path.join(scratch, "late_ck"))
+    q.awaitTermination()
+    got = {(r.week_start, r.points) for r in sinks.read_stored(spark, scratch, "late_drop_weekly_points").collect()}
+    monday = dt.datetime(2022, 3, 7)
+    assert (monday, 3) in got
+    assert (monday, 10) not in got
+    assert any(p == 11 for _, p in got)
+
+
+def test_quarantine_tables(spark, sf001, scratch):
+    flagged = injuries.quarantine_raw_injuries(spark, sf001, scratch)
+    assert flagged.count() == injuries.raw_injury_violations(spark, sf001).count()
+    clean = gameweeks.quarantine_gameweeks(spark, sf001, scratch)
+    bad = sinks.read_stored(spark, scratch, "gameweeks_quarantine").select("id", "fixture", "ingested_at").distinct()
+    assert clean.join(bad, ["id", "fixture", "ingested_at"]).count() == 0
