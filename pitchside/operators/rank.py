@@ -6,9 +6,10 @@ Neither ``percent_rank`` nor ``cume_dist`` has these semantics.
 
 The values are first reduced to one row per distinct value (partial aggregation, so a value
 held by a third of all rows costs one map-side counter). The counts below each value are a
-prefix sum over the distinct values: they are range-partitioned and checkpointed, each
-partition sums its own rows in order, and a per-partition total, prefix-summed over the few
-partitions, gives each partition's offset. No step holds all distinct values in one task.
+prefix sum over the distinct values. When their number is checked to be small (rounded rates
+have few), one window task sums them; otherwise they are range-partitioned and checkpointed,
+each partition sums its own rows in order, and a per-partition total, prefix-summed over the
+few partitions, gives each partition's offset, so no task holds all distinct values.
 """
 
 from __future__ import annotations
@@ -45,10 +46,29 @@ def prefix_counts(counts: DataFrame, value_col: str, n_col: str, partitions: int
     )
 
 
+# Distinct-value tables at or under this many rows are prefix-summed in one small window task.
+SMALL_VALUES = 100_000
+
+
+def small_prefix_counts(counts: DataFrame, value_col: str, n_col: str) -> DataFrame:
+    """``prefix_counts`` for a table whose size was checked to be small: one window task."""
+    below = Window.orderBy(value_col).rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return counts.withColumn("_below", F.coalesce(F.sum(n_col).over(below), F.lit(0))).withColumn(
+        "_all", F.sum(n_col).over(everything)
+    )
+
+
 def value_percentiles(df: DataFrame, value_col: str, out_col: str = "percentile") -> DataFrame:
-    """One row per distinct non-null ``value_col`` with its average-rank percentile."""
+    """One row per distinct non-null ``value_col`` with its average-rank percentile. The
+    distinct values are counted first (bounded check); a small table is summed in one window
+    task, a larger one over range partitions."""
     counts = df.where(F.col(value_col).isNotNull()).groupBy(value_col).agg(F.count(F.lit(1)).alias("_n"))
-    return prefix_counts(counts, value_col, "_n").select(
+    if counts.limit(SMALL_VALUES + 1).count() <= SMALL_VALUES:
+        summed = small_prefix_counts(counts, value_col, "_n")
+    else:
+        summed = prefix_counts(counts, value_col, "_n")
+    return summed.select(
         value_col, ((F.col("_below") + (F.col("_n") + 1) / 2.0) / F.col("_all")).alias(out_col)
     )
 

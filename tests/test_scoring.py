@@ -41,3 +41,13 @@ def test_risk_golden_case(spark):
                                   "rule_no long, match_column string, match_value string, set_column string, set_value long")
     got = {r.code: r.injury_risk for r in risk_frame(rated, rules).collect()}
     assert got == {1: 1, 2: 2, 3: 4, 4: 4, 5: 7, 6: 7, 7: 9, 8: 10, 9: 0}
+
+
+def test_partitioned_prefix_counts_match_one_task(spark):
+    from pitchside.operators.rank import prefix_counts, small_prefix_counts
+
+    counts = spark.range(0, 2000).select((F.col("id") * 7 % 2000).cast("double").alias("v"),
+                                         (F.col("id") % 5 + 1).alias("n"))
+    a = prefix_counts(counts, "v", "n", partitions=7).select("v", "_below", "_all")
+    b = small_prefix_counts(counts, "v", "n").select("v", "_below", "_all")
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
