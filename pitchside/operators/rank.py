@@ -64,6 +64,8 @@ def value_percentiles(df: DataFrame, value_col: str, out_col: str = "percentile"
     distinct values are counted first (bounded check); a small table is summed in one window
     task, a larger one over range partitions."""
     counts = df.where(F.col(value_col).isNotNull()).groupBy(value_col).agg(F.count(F.lit(1)).alias("_n"))
+    # Materialised once: the size check and the sums then read the stored counts.
+    counts = counts.checkpoint(eager=True)
     if counts.limit(SMALL_VALUES + 1).count() <= SMALL_VALUES:
         summed = small_prefix_counts(counts, value_col, "_n")
     else:
