@@ -112,3 +112,16 @@ def test_daily_refresh_resumes_after_a_stop(spark, sf001):
     got = sorted(refresh.daily_refresh_job(spark, sf001, stopped).collect())
     assert got == want
     assert dict(want)["fct_performance"] > 0
+
+
+@pytest.mark.parametrize("fn", [scoring.player_bios_risk, scoring.injury_history, star.fct_performance])
+def test_results_do_not_depend_on_partitioning(spark, sf001, fn):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        a = fn(spark, sf001).collect()
+        spark.conf.set("spark.sql.shuffle.partitions", "11")
+        b = fn(spark, sf001).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sorted(map(tuple, a), key=repr) == sorted(map(tuple, b), key=repr)
