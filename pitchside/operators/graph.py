@@ -1,10 +1,11 @@
-"""Graph iterations expressed as DataFrame joins and aggregates.
+"""Connected components as DataFrame joins and aggregates.
 
-Connected components use min-label propagation: each round every node takes the smallest
-label among itself and its neighbours (a grouped ``min``, combined on the map side, so a hub
-node linked to a large share of the graph costs one partial aggregate per task). The label
-table is checkpointed each round to keep the lineage short, and the loop stops when no label
-changed.
+Each round points every node and its neighbours at the smallest of them, once over larger and
+once over smaller neighbours (the large-star and small-star steps of Kiveris et al., 2014).
+Paths shrink by a factor each round, so a chain of a thousand nodes needs about ten. The loop ends
+when a round leaves the links as they were. Minima are combined on the map side, so a node
+linked to a large share of the graph costs one partial aggregate per task; the links are
+checkpointed each round to keep the lineage short.
 """
 
 from __future__ import annotations
@@ -12,28 +13,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 100
+
+def _large_star(links: DataFrame) -> DataFrame:
+    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    low = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
+    return both.join(low, "a").where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("low").alias("b"))
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    low = links.groupBy("a").agg(F.min("b").alias("low"))
+    moved = links.join(low, "a").where(F.col("b") != F.col("low")).select(F.col("b").alias("a"), F.col("low").alias("b"))
+    return moved.unionByName(low.withColumnRenamed("low", "b"))
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
-    """``(node, component)`` where component is the smallest node of the node's component."""
-    both = (
-        edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-        .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
-        .distinct()
-        .checkpoint(eager=True)
-    )
-    labels = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label")).withColumnRenamed("a", "node")
-    labels = labels.checkpoint(eager=True)
-    for _ in range(MAX_ROUNDS):
-        pulled = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy("a").agg(F.min("label").alias("_in"))
-        nxt = labels.join(pulled, labels["node"] == pulled["a"], "left").select(
-            "node", F.least("label", F.coalesce("_in", "label")).alias("label")
-        ).checkpoint(eager=True)
-        changed = nxt.join(labels.withColumnRenamed("label", "_old"), "node").where(
-            F.col("label") != F.col("_old")
-        ).limit(1).count()
-        labels = nxt
-        if changed == 0:
+    """``(node, component)`` for every node of ``edges``, where component is the smallest node
+    that can be reached. Edges with a null end are ignored; an edge from a node to itself makes
+    it a component."""
+    known = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where("a is not null and b is not null")
+    links = known.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    alone = known.where("a = b").select(F.col("a").alias("node"), F.col("a").alias("component"))
+    before = None
+    while True:
+        state = links.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).first()
+        if state == before or state[0] == 0:
             break
-    return labels.withColumnRenamed("label", "component")
+        before = state
+        links = _small_star(_large_star(links)).distinct().checkpoint()
+    labels = links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+        links.select(F.col("b").alias("node"), F.col("b").alias("component"))
+    )
+    return labels.unionByName(alone).groupBy("node").agg(F.min("component").alias("component"))
