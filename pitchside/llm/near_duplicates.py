@@ -17,6 +17,8 @@ with all the rest, block by block, so no link between different groups is missed
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -155,9 +157,8 @@ def _signatures(column: pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(-1, HASHES)
 
 
-def _propose(batches):
+def _propose(batches, fewest: tuple[int, ...]):
     """Links that could connect the members of each block of a bucket, strongest first."""
-    fewest = fewest_matches()
     for table in whole_groups(batches, "at"):
         reps, signatures = table.column("rep").to_numpy(), _signatures(table.column("signature"))
         bounds = _bounds(table.column("at").to_numpy())
@@ -176,10 +177,9 @@ def _propose(batches):
         yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b), pa.int64()), pa.array(np.maximum(a, b), pa.int64())], names=["a", "b"])
 
 
-def _connect(batches):
+def _connect(batches, fewest: tuple[int, ...]):
     """Verified links between groups: members outside a bucket's largest group against a block
     of all members."""
-    fewest = fewest_matches()
     for table in whole_groups(batches, "at"):
         reps, labels = table.column("rep").to_numpy(), table.column("component").to_numpy()
         outside, band = table.column("outside").to_numpy(zero_copy_only=False), table.column("band").to_numpy()
@@ -223,6 +223,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     Null and empty texts have no shingles and are linked with nothing. A row with a null id is
     linked with nothing and kept. Rows that repeat an id are judged each by its own text; equal
     rows are all kept or all dropped."""
+    fewest = fewest_matches()
     sketches = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         _sketch, "doc_id long, n_shingles long, name binary, signature binary"
     ).checkpoint()
@@ -243,7 +244,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     everywhere = (blocks > 1) & (F.pmod(F.xxhash64("rep", F.lit("tie")), F.col("n")) < TIES)
     block = F.explode(F.when(everywhere, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_block("member", F.col("n"), F.lit(BLOCK)))))
     placed = members.select("rep", "bucket", block.alias("block")).select("rep", F.xxhash64("bucket", "block").alias("at"))
-    proposed = placed.join(signatures, "rep").repartition("at").sortWithinPartitions("at").mapInArrow(_propose, "a long, b long").distinct()
+    proposed = placed.join(signatures, "rep").repartition("at").sortWithinPartitions("at").mapInArrow(partial(_propose, fewest=fewest), "a long, b long").distinct()
     left, right = (sets.select(F.col("rep").alias(x), F.col("shingles").alias(f"{x}_set")) for x in "ab")
     links = proposed.join(left, "a").join(right, "b").where(_verified("a_set", "b_set")).select("a", "b").checkpoint()
     groups = connected_components(links, "a", "b").checkpoint()
@@ -262,8 +263,10 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         "rep", "bucket", "band", "component", F.lit(False).alias("outside"), F.explode(F.sequence(F.lit(0), stray_blocks - 1)).alias("s"), _block("member", F.col("all"), F.lit(BLOCK)).alias("m")
     )
     facing = outside.unionByName(every).select("rep", "band", "component", "outside", F.xxhash64("bucket", "s", "m").alias("at"))
-    more = facing.join(signatures, "rep").join(sets, "rep").repartition("at").sortWithinPartitions("at").mapInArrow(_connect, "a long, b long")
-    groups = connected_components(links.unionByName(more.distinct()), "a", "b")
+    more = facing.join(signatures, "rep").join(sets, "rep").repartition("at").sortWithinPartitions("at").mapInArrow(partial(_connect, fewest=fewest), "a long, b long").checkpoint()
+    # The groups found before enter as they are, each member linked with its smallest.
+    known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    groups = connected_components(known.unionByName(more), "a", "b")
 
     named = classes.join(groups, F.col("rep") == F.col("node"), "left").select("name", F.coalesce("component", "rep").alias("_group"))
     own = F.when(F.col("n_shingles") > 0, F.coalesce("_group", "doc_id")).otherwise(F.col("doc_id"))
