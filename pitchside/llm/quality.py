@@ -102,7 +102,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, max_examples: int = MAX
     examples = documents.select("doc_id", "text").join(chosen, "doc_id").select(F.xxhash64("doc_id", "text").alias("at"), "good", "text")
     features = examples.mapInArrow(_features, "at long, good double, buckets binary")
     weights = features.repartition(1).sortWithinPartitions("at").mapInArrow(_fit, "weights binary").first()
-    return np.frombuffer(weights["weights"], np.float32)
+    return np.frombuffer(weights["weights"], np.float32) if weights else np.zeros((1 << BITS) + 1, np.float32)
 
 
 def quality_score(spark: SparkSession, weights: np.ndarray, text: Column) -> Column:
