@@ -65,6 +65,3 @@ DAYS_PER_YEAR = 365.2425
 
 # Longest text a landing column holds.
 MAX_TEXT = 255
-
-# Largest rule table that is turned into column expressions on the driver.
-MAX_OVERRIDE_RULES = 10_000

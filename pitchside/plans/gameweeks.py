@@ -31,16 +31,11 @@ def merge_deliveries(stored: DataFrame | None, delivery: DataFrame) -> DataFrame
     return merge_latest(stored, delivery, IDENTITY, ["ingested_at"])
 
 
-MAX_TOUCHED_SEASONS = 1_000
-
-
 def touched_seasons(delivery: DataFrame) -> list:
     """Seasons (by starting year) a delivery has rows in, with their neighbours, since a
-    calendar week can straddle two seasons; NULL stands for rows without kickoff. The list is
-    bounded by the seasons present in one delivery and checked."""
-    rows = delivery.select(season_start("kickoff_time").alias("s")).distinct().limit(MAX_TOUCHED_SEASONS + 1).collect()
-    if len(rows) > MAX_TOUCHED_SEASONS:
-        raise ValueError("a delivery touches too many seasons for a partial rewrite")
+    calendar week can straddle two seasons; NULL stands for rows without kickoff. There is one
+    for each partition that the merge rewrites."""
+    rows = delivery.select(season_start("kickoff_time").alias("s")).distinct().collect()
     years = {r[0] for r in rows}
     near = sorted({y + d for y in years if y is not None for d in (-1, 0, 1)})
     return near + ([None] if None in years else [])
@@ -89,12 +84,11 @@ def merge_gameweek_corrections(spark: SparkSession, root: str) -> DataFrame:
 def late_gameweek_rows(spark: SparkSession, root: str, lateness_days: int = 7) -> DataFrame:
     """Deliveries that arrived more than ``lateness_days`` after kickoff."""
     g = _gw(spark, root, ["id", "code", "fixture", "kickoff_time", "ingested_at"])
-    secs = F.unix_micros(F.col("ingested_at").cast("timestamp")) - F.unix_micros(F.col("kickoff_time").cast("timestamp"))
-    return g.where(
-        F.col("kickoff_time").isNotNull() & (secs > F.lit(lateness_days * 86400 * 1_000_000))
-    ).select(
-        "id", "code", "fixture", "kickoff_time", "ingested_at",
-        F.floor(secs / F.lit(86400 * 1_000_000)).cast("int").alias("delay_days"),
+    # An interval between the times as they are: through the session's time zone a change of
+    # clocks would shift some rows by a day.
+    delay = F.col("ingested_at") - F.col("kickoff_time")
+    return g.where(delay > F.make_dt_interval(F.lit(lateness_days))).select(
+        "id", "code", "fixture", "kickoff_time", "ingested_at", F.extract(F.lit("DAY"), delay).cast("int").alias("delay_days")
     )
 
 

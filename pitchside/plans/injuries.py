@@ -278,30 +278,22 @@ EXTRACT_NAMES = ("bios", "closed", "open")
 
 
 def export_csvs(spark: SparkSession, raw: DataFrame, clubs: DataFrame, out_dir: str, as_of=AS_OF) -> DataFrame:
-    """Clean the raw rows and write the bios, closed and open extracts as CSV folders.
-
-    All three extracts are computed into staging first; the CSV folders are rewritten only
-    once every extract exists. Returns the row count of each extract.
-    """
+    """Clean the raw rows and write the bios, closed and open extracts as CSV folders, which
+    replace earlier ones once all three are complete. Returns each extract's row count."""
     clean = clean_frame(raw, clubs, as_of, keep_raw_until=True)
     frames = {
         "bios": bios_extract(clean),
         "closed": closed_extract(clean),
         "open": open_extract(clean),
     }
-    staged = {k: sinks.stage(v, out_dir, k) for k, v in frames.items()}
-    counts = []
-    for k, path in staged.items():
-        rows = spark.read.parquet(path)
-        sinks.write_csv(rows, f"{out_dir}/{k}")
-        counts.append((k, rows.count()))
-        sinks.remove_own(spark, path)
+    folders = sinks.publish_csvs(spark, frames, out_dir)
+    counts = [(k, sinks.read_csv(spark, folders[k], df.schema).count()) for k, df in frames.items()]
     return spark.createDataFrame(counts, "extract string, rows bigint")
 
 
 def export_injury_csvs(spark: SparkSession, root: str) -> DataFrame:
     """Whole cleaning-and-export job into the session's warehouse folder."""
-    out = f"{sinks.warehouse_for(spark, root)}/injury_csvs"
+    out = sinks.warehouse_for(spark, root, "injury_csvs")
     return export_csvs(spark, _raw(spark, root), _clubs(spark, root), out)
 
 

@@ -14,11 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pitchside.plans import harvest, injuries, scoring, star
 from pitchside.sources import sinks
 from pitchside.sources.runlog import StageLog
-from pitchside.sources.tables import read_table
+from pitchside.sources.tables import read_table, table_path
 
 RUN_TS = harvest.RUN_TS
 AS_OF = _dt.date(2023, 6, 30)
 
+INPUTS = (
+    "web_pages", "club_names", "gameweeks", "manual_overrides", "fantasy_elements", "point_predictions", "calendar_days",
+)
+
 TABLES = (
     "team_urls", "player_urls", "historical_injuries", "store_clean_historical_injuries",
     "stage_clean_historical_injuries", "store_player_bios", "store_historical_injuries",
@@ -28,7 +32,8 @@ TABLES = (
 
 def daily_refresh_job(spark: SparkSession, root: str, warehouse: str, run_ts=RUN_TS, as_of=AS_OF) -> DataFrame:
     """Run the four stages for one run date into ``warehouse`` and return each written table's row count."""
-    log = StageLog(spark, warehouse, harvest.run_key("daily", run_ts, root))
+    inputs = sinks.fingerprint(spark, *[table_path(root, t) for t in INPUTS])
+    log = StageLog(spark, warehouse, harvest.run_key("daily", run_ts, inputs))
 
     def stage(name, work):
         if not log.done(name):
@@ -36,7 +41,7 @@ def daily_refresh_job(spark: SparkSession, root: str, warehouse: str, run_ts=RUN
             log.mark(name)
 
     stage("harvest", lambda: harvest.harvest_job(
-        spark, read_table(spark, root, "web_pages"), warehouse, run_ts, source=root))
+        spark, read_table(spark, root, "web_pages"), warehouse, run_ts, source=inputs))
     stage("clean", lambda: injuries.clean_job(
         spark, sinks.read_stored(spark, warehouse, "historical_injuries"),
         read_table(spark, root, "club_names"), warehouse, as_of))
@@ -53,6 +58,6 @@ def daily_refresh_job(spark: SparkSession, root: str, warehouse: str, run_ts=RUN
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 
-def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Whole daily run into the session's warehouse folder."""
-    return daily_refresh_job(spark, root, sinks.warehouse_for(spark, root))
+def daily_refresh(spark: SparkSession, root: str, run_ts=RUN_TS, as_of=AS_OF) -> DataFrame:
+    """Whole daily run for one date, in a warehouse folder that no other job writes."""
+    return daily_refresh_job(spark, root, sinks.warehouse_for(spark, root, "daily_refresh"), run_ts, as_of)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pitchside.config import BIO_COLUMNS, INJURY_COLUMNS
 from pitchside.operators.ids import row_ids
 from pitchside.operators.match import Pass, cascade_match, cascade_tagged
-from pitchside.operators.overrides import apply_rules, read_rules
+from pitchside.operators.overrides import apply_rules
 from pitchside.operators.rank import average_percentile
 from pitchside.plans.injuries import CLEAN_INJURIES_SQL as _CLEAN
 from pitchside.plans.injuries import clean_frame
@@ -53,7 +53,7 @@ def assign_codes(clean: DataFrame, roster: DataFrame, rules: DataFrame, extra=()
     """Cleaned injury rows with the fantasy ``code`` of every roster row hit by the first
     hitting pass, then the ordered manual code patches. ``extra`` clean columns ride along."""
     matched = cascade_match(match_input(clean, extra), roster, PASSES, "code", "code")
-    matched = apply_rules(matched, read_rules(rules, "code"), "code")
+    matched = apply_rules(matched, rules, "code")
     return matched.select(*MATCHED_COLUMNS, *extra)
 
 
@@ -88,7 +88,7 @@ def risk_frame(rates: DataFrame, rules: DataFrame) -> DataFrame:
     bios = rates.withColumn(
         "injury_risk", F.bround(F.col("percentile") * 10.0, 0).cast("int")
     ).withColumnRenamed("team", "current_club")
-    bios = apply_rules(bios, read_rules(rules, "injury_risk"), "injury_risk")
+    bios = apply_rules(bios, rules, "injury_risk")
     return bios.select("code", "first_name", "second_name", "current_club", *BIO_COLUMNS[3:], "injury_risk")
 
 
@@ -216,7 +216,7 @@ def match_and_score_job(spark: SparkSession, clean: DataFrame, roster: DataFrame
 def match_and_score(spark: SparkSession, root: str) -> DataFrame:
     """Whole match-and-score run into the warehouse folder of this input; returns the written row counts."""
     clean, roster, rules = _inputs(spark, root)
-    return match_and_score_job(spark, clean, roster, rules, sinks.warehouse_for(spark, root))
+    return match_and_score_job(spark, clean, roster, rules, sinks.warehouse_for(spark, root, "match_and_score"))
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -203,18 +203,25 @@ def star_key_violations(spark: SparkSession, root: str) -> DataFrame:
 
 def load_star_job(spark: SparkSession, gameweeks: DataFrame, bios: DataFrame, elements: DataFrame,
                   predictions: DataFrame, calendar: DataFrame, warehouse: str) -> DataFrame:
-    """Build the wide frame once, load the dimensions, then the fact rows whose foreign keys
-    all resolve; the others are quarantined in fct_rejected."""
+    """Build the wide frame once, then dimensions and facts beside the current tables. They
+    replace those together, after the checks: keys of the dimensions must be unique, and facts
+    whose foreign keys do not all resolve are quarantined in fct_rejected."""
     wide_path = sinks.stage(wide_frame(gameweeks, bios, elements), warehouse, "performance_wide")
     wide = spark.read.parquet(wide_path)
-    dims = sinks.publish_many(spark, {
-        "dim_players": players_frame(wide, predictions),
-        "dim_teams": teams_frame(wide),
-        "dim_fixtures": fixtures_frame(wide),
-    }, warehouse)
-    fact = fact_frame(wide)
-    fks = _foreign_keys(calendar.select("date_actual"), dims["dim_players"], dims["dim_teams"], dims["dim_fixtures"])
-    checked, ok_flag = fact, F.lit(True)
+    staged = {}
+
+    def staging(name: str, df: DataFrame) -> DataFrame:
+        staged[name] = sinks.stage(sinks.reloaded(spark, df, warehouse, name), warehouse, name)
+        return spark.read.parquet(staged[name])
+
+    players = staging("dim_players", players_frame(wide, predictions))
+    teams = staging("dim_teams", teams_frame(wide))
+    fixtures = staging("dim_fixtures", fixtures_frame(wide))
+    for df, key in ((players, "player_id"), (teams, "team_id"), (fixtures, "fixture_id")):
+        if not df.groupBy(key).count().where((F.col("count") > 1) | F.col(key).isNull()).isEmpty():
+            raise ValueError(f"{key} is not a key of its dimension; no table was replaced")
+    fks = _foreign_keys(calendar.select("date_actual"), players, teams, fixtures)
+    checked, ok_flag = fact_frame(wide), F.lit(True)
     for i, (fk, dim, pk) in enumerate(fks):
         keys = dim.select(F.col(pk).alias(f"_pk{i}")).distinct()
         checked = checked.join(keys, checked[fk] == keys[f"_pk{i}"], "left")
@@ -223,13 +230,12 @@ def load_star_job(spark: SparkSession, gameweeks: DataFrame, bios: DataFrame, el
         checked.withColumn("_ok", ok_flag).drop(*[f"_pk{i}" for i in range(len(fks))]), warehouse, "fct_checked"
     )
     checked = spark.read.parquet(checked_path)
-    facts = sinks.publish_many(spark, {
-        "fct_performance": checked.where("_ok").drop("_ok"),
-        "fct_rejected": checked.where(~F.col("_ok")).drop("_ok"),
-    }, warehouse)
+    staging("fct_performance", checked.where("_ok").drop("_ok"))
+    staging("fct_rejected", checked.where(~F.col("_ok")).drop("_ok"))
+    tables = {name: sinks.publish(spark, None, warehouse, name, staged=path) for name, path in staged.items()}
     sinks.remove_own(spark, checked_path)
     sinks.remove_own(spark, wide_path)
-    counts = [(n, df.count()) for n, df in {**dims, **facts}.items()]
+    counts = [(n, df.count()) for n, df in tables.items()]
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 
@@ -242,7 +248,7 @@ def load_star_schema(spark: SparkSession, root: str) -> DataFrame:
         read_table(spark, root, "fantasy_elements"),
         read_table(spark, root, "point_predictions"),
         read_table(spark, root, "calendar_days"),
-        sinks.warehouse_for(spark, root),
+        sinks.warehouse_for(spark, root, "star_schema"),
     )
 
 

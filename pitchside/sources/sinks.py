@@ -1,33 +1,49 @@
 """Output tables: staged replacement, merges into stored tables, CSV folders.
 
-A warehouse is a folder of Parquet tables, one sub-folder per table. Every replacement is
-computed into a staging folder first, so a failing job leaves the published table as it was
-and no plan ever overwrites a path it is reading.
+A warehouse is a folder of Parquet tables, one sub-folder per table. Each replacement is written
+once, to a folder of its own, and becomes the table when a small version file that names it is
+renamed into place. A job that stops at any point leaves the old or the new table, never neither,
+and no plan overwrites a path it is reading. Earlier versions stay for readers that still use
+them; removing them is left to the storage's retention rules.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def warehouse_root(spark: SparkSession) -> str:
-    """Folder where jobs keep their tables: ``pitchside.warehouse`` if set, else a folder
-    under the session's checkpoint directory (the cluster's shared folder)."""
+    """Folder where jobs keep their tables: ``pitchside.warehouse`` if set, else a folder in the
+    cluster's shared checkpoint folder. Both outlive the application, so a new one finds what a
+    stopped one left."""
     conf = spark.conf.get("pitchside.warehouse", None)
     if conf:
         return conf.rstrip("/")
-    ckpt = checkpoint_root(spark)
-    return f"{ckpt}/pitchside-warehouse"
+    return f"{spark.conf.get('spark.checkpoint.dir', None) or checkpoint_root(spark)}/pitchside-warehouse"
 
 
-def warehouse_for(spark: SparkSession, source: str) -> str:
-    """The warehouse folder of jobs that read the tables under ``source``: one folder per
-    input, so runs over different inputs never read each other's tables."""
+def warehouse_for(spark: SparkSession, source: str, job: str) -> str:
+    """The warehouse folder of ``job`` over the tables under ``source``: jobs and inputs never
+    share tables."""
     tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
-    return f"{warehouse_root(spark)}/{tag}"
+    return f"{warehouse_root(spark)}/{job}-{tag}"
+
+
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """Changes when a file under one of ``paths`` is added, removed or rewritten."""
+    seen = []
+    for path in paths:
+        fs, p = _fs(spark, path)
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            f = files.next()
+            seen.append(f"{f.getPath().getName()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(seen)).encode()).hexdigest()[:12]
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -50,14 +66,49 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def _versions(spark: SparkSession, root: str, name: str) -> list[str]:
+    fs, p = _fs(spark, f"{root}/{name}/_versions")
+    return sorted(f.getPath().getName() for f in fs.listStatus(p)) if fs.exists(p) else []
+
+
 def table_exists(spark: SparkSession, root: str, name: str) -> bool:
     """Whether table ``name`` was published under ``root``."""
-    return path_exists(spark, f"{root}/{name}/_SUCCESS")
+    return any(v.isdigit() for v in _versions(spark, root, name))
+
+
+def _manifest(spark: SparkSession, root: str, name: str) -> dict:
+    """What the current version consists of: folders, each with the partitions that it provides."""
+    newest = [v for v in _versions(spark, root, name) if v.isdigit()][-1]
+    return json.loads(spark.read.text(f"{root}/{name}/_versions/{newest}", wholetext=True).first()[0])
+
+
+def _commit(spark: SparkSession, root: str, name: str, manifest: dict) -> None:
+    """Make ``manifest`` the current version. Renaming to a new name is atomic; if another
+    writer was faster, the rename fails and so does the job."""
+    numbers = [int(v) for v in _versions(spark, root, name) if v.isdigit()]
+    folder = f"{root}/{name}/_versions"
+    fs, draft = _fs(spark, f"{folder}/draft-{uuid.uuid4().hex}")
+    out = fs.create(draft, False)
+    out.write(bytearray(json.dumps(manifest).encode()))
+    out.close()
+    _, final = _fs(spark, f"{folder}/{max(numbers, default=0) + 1:012d}")
+    if fs.exists(final) or not fs.rename(draft, final):
+        raise RuntimeError(f"table {name} was replaced by another job")
 
 
 def read_stored(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The published table ``name`` under ``root``."""
-    return spark.read.parquet(f"{root}/{name}")
+    from pyspark.sql import functions as F
+
+    manifest, parts = _manifest(spark, root, name), []
+    for folder, values in manifest["folders"]:
+        df = spark.read.parquet(f"{root}/{name}/{folder}")
+        if values is not None:
+            column = F.col(manifest["by"])
+            known = column.isin(*[v for v in values if v is not None])
+            df = df.where(known | column.isNull() if None in values else known).withColumn(manifest["by"], column.cast(manifest["type"]))
+        parts.append(df)
+    return reduce(DataFrame.unionByName, parts)
 
 
 def remove_own(spark: SparkSession, path: str) -> None:
@@ -68,42 +119,31 @@ def remove_own(spark: SparkSession, path: str) -> None:
 
 
 def stage(df: DataFrame, root: str, name: str) -> str:
-    """Write ``df`` to a fresh staging folder and return its path."""
-    path = f"{root}/_staging/{name}-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
+    """Write ``df`` to a new folder of table ``name`` and return its path."""
+    path = f"{root}/{name}/data-{uuid.uuid4().hex}"
+    df.write.parquet(path)
     return path
 
 
-def publish(spark: SparkSession, df: DataFrame, root: str, name: str, staged: str | None = None) -> DataFrame:
-    """Replace table ``name`` with the rows of ``df``.
-
-    The rows are computed into staging first; only then is the published folder rewritten,
-    by a plain copy of the staged files. Returns the published table, read back.
-    """
+def publish(spark: SparkSession, df: DataFrame | None, root: str, name: str, staged: str | None = None) -> DataFrame:
+    """Replace table ``name`` with the rows of ``df``, or with those staged before. Returns the
+    published table, read back."""
     staged = staged or stage(df, root, name)
-    spark.read.parquet(staged).write.mode("overwrite").parquet(f"{root}/{name}")
-    remove_own(spark, staged)
+    _commit(spark, root, name, {"folders": [[staged.rsplit("/", 1)[-1], None]]})
     return read_stored(spark, root, name)
 
 
 def publish_partitions(spark: SparkSession, df: DataFrame, root: str, name: str, part_col: str) -> None:
     """Replace only the partitions of table ``name`` (partitioned by ``part_col``) that ``df``
-    holds rows for; other partitions stay as they are. Rows are staged first, then copied in
-    with dynamic partition overwrite."""
-    path = f"{root}/_staging/{name}-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").partitionBy(part_col).parquet(path)
-    (
-        spark.read.parquet(path).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(part_col)
-        .parquet(f"{root}/{name}")
-    )
-    remove_own(spark, path)
-    # A dynamic partition overwrite leaves no success marker at the table root; add it so the
-    # table is seen as published.
-    fs, marker = _fs(spark, f"{root}/{name}/_SUCCESS")
-    if not fs.exists(marker):
-        fs.create(marker, True).close()
+    holds rows for. The new version takes the other partitions from the folders they are in."""
+    folder = f"data-{uuid.uuid4().hex}"
+    df.write.partitionBy(part_col).parquet(f"{root}/{name}/{folder}")
+    kind = df.schema[part_col].dataType.simpleString()
+    # Partition values come from folder names; no row is read.
+    new = [r[0] for r in spark.read.parquet(f"{root}/{name}/{folder}").select(part_col).distinct().collect()]
+    old = _manifest(spark, root, name)["folders"] if table_exists(spark, root, name) else []
+    kept = [[f, [v for v in values if v not in new]] for f, values in old]
+    _commit(spark, root, name, {"by": part_col, "type": kind, "folders": [*[x for x in kept if x[1]], [folder, new]]})
 
 
 def conform(df: DataFrame, schema) -> DataFrame:
@@ -136,15 +176,25 @@ def reloaded(spark: SparkSession, df: DataFrame, root: str, name: str) -> DataFr
 def publish_many(spark: SparkSession, frames: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
     """Stage every table, then publish them all: no table changes unless all were computed.
     Tables that exist already keep their definition."""
-    frames = {name: reloaded(spark, df, root, name) for name, df in frames.items()}
-    staged = {name: stage(df, root, name) for name, df in frames.items()}
+    staged = {name: stage(reloaded(spark, df, root, name), root, name) for name, df in frames.items()}
     return {name: publish(spark, None, root, name, staged=path) for name, path in staged.items()}
 
 
+def publish_csvs(spark: SparkSession, frames: dict[str, DataFrame], root: str) -> dict[str, str]:
+    """Write every frame as a CSV folder, then make them the current versions: none is replaced
+    unless all are complete. Returns the folders."""
+    folders = {name: f"data-{uuid.uuid4().hex}" for name in frames}
+    for name, df in frames.items():
+        write_csv(df, f"{root}/{name}/{folders[name]}")
+    for name, folder in folders.items():
+        _commit(spark, root, name, {"folders": [[folder, None]]})
+    return {name: f"{root}/{name}/{folder}" for name, folder in folders.items()}
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    """CSV folder with one header row; outer spaces survive and quotes are doubled."""
+    """New CSV folder with one header row; outer spaces survive and quotes are doubled."""
     (
-        df.write.mode("overwrite")
+        df.write
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
@@ -155,6 +205,11 @@ def write_csv(df: DataFrame, path: str) -> None:
     )
 
 
+def current_folder(spark: SparkSession, root: str, name: str) -> str:
+    """The folder that holds the current version of an unpartitioned table or CSV folder."""
+    return f"{root}/{name}/{_manifest(spark, root, name)['folders'][0][0]}"
+
+
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a folder written by ``write_csv``: an unquoted empty field is NULL, a quoted empty
     field is the empty string."""

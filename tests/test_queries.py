@@ -64,8 +64,8 @@ def test_export_round_trip(spark, sf001, scratch):
     clubs = spark.read.parquet(f"{sf001}/club_names.parquet")
     counts = {r.extract: r.rows for r in injuries.export_csvs(spark, raw, clubs, scratch).collect()}
     bios = injuries.bios_extract(injuries.clean_frame(raw, clubs))
-    from pitchside.sources.sinks import read_csv
-    back = read_csv(spark, f"{scratch}/bios", bios.schema)
+    from pitchside.sources.sinks import current_folder, read_csv
+    back = read_csv(spark, current_folder(spark, scratch, "bios"), bios.schema)
     assert counts["bios"] == bios.count() == back.count()
     assert back.exceptAll(bios).count() == 0
 
@@ -74,7 +74,7 @@ def test_export_keeps_spaces_and_quotes_and_reruns(spark, scratch):
     import datetime as dt
 
     from pitchside.config import RAW_FIELDS
-    from pitchside.sources.sinks import read_csv
+    from pitchside.sources.sinks import current_folder, read_csv
     from pitchside.sources.tables import SCHEMAS
 
     def row(i, injury, player="Ana de Silva", until="Jan 26, 2022"):
@@ -93,7 +93,7 @@ def test_export_keeps_spaces_and_quotes_and_reruns(spark, scratch):
     assert first == again == {"bios": 2, "closed": 4, "open": 1}
     clean = injuries.clean_frame(raw, clubs, keep_raw_until=True)
     for name, frame in (("closed", injuries.closed_extract(clean)), ("open", injuries.open_extract(clean))):
-        back = read_csv(spark, f"{scratch}/{name}", frame.schema)
+        back = read_csv(spark, current_folder(spark, scratch, name), frame.schema)
         assert back.exceptAll(frame).count() == 0 and frame.exceptAll(back).count() == 0
 
 
@@ -102,13 +102,15 @@ def test_daily_refresh_resumes_after_a_stop(spark, sf001):
 
     from pitchside.plans import harvest, refresh
     from pitchside.sources.runlog import StageLog
+    from pitchside.sources.sinks import fingerprint
 
     whole = tempfile.mkdtemp(prefix="pitchside-refresh-")
     stopped = tempfile.mkdtemp(prefix="pitchside-refresh-")
     want = sorted(refresh.daily_refresh_job(spark, sf001, whole).collect())
     # A run that stopped after its first stage: the harvest tables exist and are marked done.
-    harvest.harvest_job(spark, spark.read.parquet(f"{sf001}/web_pages.parquet"), stopped, source=sf001)
-    StageLog(spark, stopped, harvest.run_key("daily", refresh.RUN_TS, sf001)).mark("harvest")
+    pages = fingerprint(spark, *[f"{sf001}/{t}.parquet" for t in refresh.INPUTS])
+    harvest.harvest_job(spark, spark.read.parquet(f"{sf001}/web_pages.parquet"), stopped, source=pages)
+    StageLog(spark, stopped, harvest.run_key("daily", refresh.RUN_TS, pages)).mark("harvest")
     got = sorted(refresh.daily_refresh_job(spark, sf001, stopped).collect())
     assert got == want
     assert dict(want)["fct_performance"] > 0
