@@ -1,11 +1,12 @@
 """Cascading entity match: ordered passes of equi-joins against a roster.
 
 Each pass groups the roster on its own keys into the list of hit roster rows (a list, not a
-set: two roster rows with the same code both count). Every input row is left-joined to every
-pass; ``coalesce`` over the pass columns keeps the first pass that hit, and exploding that list
-yields one output row per roster row hit, so an ambiguous pass multiplies the row. Rows never
-hit carry ``match_pass = 0`` and an empty list. The grouped rosters are keyed uniquely, so each
-join is many-to-one; AQE broadcasts them while they are small and splits skewed keys otherwise.
+set: two roster rows with the same code both count). The distinct names of the input are
+left-joined to every pass; ``coalesce`` over the pass columns keeps the first pass that hit, and
+exploding that list yields one output row per roster row hit, so an ambiguous pass multiplies the
+row. Names never hit carry ``match_pass = 0`` and an empty list. The input rows themselves meet
+their names' result in a single join, so however many passes there are, they are shuffled at most
+once; AQE broadcasts the names while they are few and splits skewed ones otherwise.
 """
 
 from __future__ import annotations
@@ -45,7 +46,17 @@ def _cond(df: DataFrame, hits: DataFrame, p: Pass, i: int) -> Column:
 def cascade_tagged(df: DataFrame, roster: DataFrame, passes: list[Pass], value: str) -> DataFrame:
     """Add ``match_pass`` (1-based, 0 when no pass hits) and ``_hits``, the roster values of the
     first hitting pass, to every row of ``df``."""
-    out = df
+    keys = list(dict.fromkeys(left for p in passes for left, _ in p.pairs))
+    found = _first_hits(df.select(*keys).distinct(), roster, passes, value)
+    found = found.withColumnsRenamed({k: f"_key_{k}" for k in keys})
+    same = F.lit(True)
+    for k in keys:
+        same = same & df[k].eqNullSafe(found[f"_key_{k}"])
+    return df.join(found, same).drop(*[f"_key_{k}" for k in keys])
+
+
+def _first_hits(names: DataFrame, roster: DataFrame, passes: list[Pass], value: str) -> DataFrame:
+    out = names
     for i, p in enumerate(passes, start=1):
         hits = _hits(roster, p, value, i)
         out = out.join(hits, _cond(out, hits, p, i), "left").drop(*[f"_k{i}_{j}" for j in range(len(p.pairs))])

@@ -67,7 +67,8 @@ def value_percentiles(df: DataFrame, value_col: str, out_col: str = "percentile"
     # Materialised once: the size check and the sums then read the stored counts.
     counts = counts.checkpoint(eager=True)
     if counts.limit(SMALL_VALUES + 1).count() <= SMALL_VALUES:
-        summed = small_prefix_counts(counts, value_col, "_n")
+        # So few rows are broadcast: joined by value, a frequent value's rows would meet in one task.
+        summed = F.broadcast(small_prefix_counts(counts, value_col, "_n"))
     else:
         summed = prefix_counts(counts, value_col, "_n")
     return summed.select(

@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 
 from pitchside.functions import dates as D
 from pitchside.functions import text as X
+from pitchside.functions.numbers import price
 from pitchside.operators.ids import row_ids
 from pitchside.operators.joins import lookup
 from pitchside.plans import gameweeks as G
 from pitchside.plans import injuries as I
 from pitchside.plans import scoring as S
 from pitchside.plans import star
+from pitchside.sources import sinks
 from pitchside.sources.tables import read_table
 
 AS_OF = _dt.date(2023, 6, 30)
@@ -123,20 +125,27 @@ def _matched_with_raw(spark, root):
 
 def injured_on_matchday(spark: SparkSession, root: str) -> DataFrame:
     """Corrected gameweek rows whose date an injury of the same code covers."""
-    return on_matchday_frame(G.corrected(spark, root), intervals_frame(_matched_with_raw(spark, root)))
+    rows = G.corrected(spark, root, "code", "team", "date", "minutes")
+    return on_matchday_frame(rows, intervals_frame(_matched_with_raw(spark, root)))
+
+
+def _rows_of_injured(spark: SparkSession, root: str, rows: DataFrame) -> DataFrame:
+    """The ``rows`` on whose date any injury of their code runs, each once however many do."""
+    days = covered_days(intervals_frame(_matched_with_raw(spark, root))).select("code", "date").distinct()
+    return rows.join(days, ["code", "date"], "left_semi")
 
 
 def squad_injury_burden(spark: SparkSession, root: str) -> DataFrame:
     """Number of distinct injured players per team and fixture."""
-    m = injured_on_matchday(spark, root)
-    return m.groupBy("team", "fixture", "date").agg(F.count_distinct("player_id").alias("players_out"))
+    injured = _rows_of_injured(spark, root, G.corrected(spark, root, "code", "team", "date"))
+    return injured.groupBy("team", "fixture", "date").agg(F.count_distinct("id").alias("players_out"))
 
 
 def player_availability_rate(spark: SparkSession, root: str) -> DataFrame:
     """Share of a player's fixtures per season that no injury covered."""
-    rows = G.corrected(spark, root).where(F.col("date").isNotNull())
-    hit = on_matchday_frame(rows, intervals_frame(_matched_with_raw(spark, root))).select(
-        F.col("player_id").alias("_p"), F.col("fixture").alias("_f"), F.col("date").alias("_d")
+    rows = G.corrected(spark, root, "code", "date").where(F.col("date").isNotNull())
+    hit = _rows_of_injured(spark, root, rows).select(
+        F.col("id").alias("_p"), F.col("fixture").alias("_f"), F.col("date").alias("_d")
     ).distinct().withColumn("_hit", F.lit(1))
     j = rows.join(hit, (rows["id"] == hit["_p"]) & (rows["fixture"] == hit["_f"]) & (rows["date"] == hit["_d"]), "left")
     per = j.groupBy(F.col("id").alias("player_id"), D.season_of("date").alias("season")).agg(
@@ -221,7 +230,7 @@ def form_around_frame(history: DataFrame, rows: DataFrame, n: int = 5) -> DataFr
 def form_around_injuries(spark: SparkSession, root: str) -> DataFrame:
     """Mean points in the five fixtures before each closed injury and the five after the return."""
     history = S.injury_history(spark, root)
-    return form_around_frame(history, G.corrected(spark, root))
+    return form_around_frame(history, G.corrected(spark, root, "code", "date", "total_points"))
 
 
 # ---------------------------------------------------------------- player choice
@@ -243,15 +252,21 @@ def risk_adjusted_value(spark: SparkSession, root: str) -> DataFrame:
     return risk_adjusted_frame(star.dim_players(spark, root))
 
 
-def currently_injured_codes(matched_with_raw: DataFrame) -> DataFrame:
-    """Codes with an injury whose raw end was '-' in its scrape (open when landed)."""
-    return matched_with_raw.where(F.col("date_until_raw") == "-").select("code").distinct()
+def currently_injured_players(spark: SparkSession, root: str) -> DataFrame:
+    """Codes with an injury that its latest scrape shows open ('-'): how many, and since when.
+    An injury that a later scrape closed no longer counts."""
+    still_open = _history(spark, root).where(F.col("date_until") == "-").select("injury_id")
+    matched = S.assign_player_codes(spark, root).select("raw_injury_id", "code", "date_from")
+    known = matched.join(still_open, F.col("raw_injury_id") == F.col("injury_id")).where(F.col("code").isNotNull())
+    return known.groupBy("code").agg(
+        F.count_distinct("injury_id").alias("open_injuries"), F.min("date_from").alias("injured_since")
+    )
 
 
 def best_available_by_position(spark: SparkSession, root: str, top: int = 5) -> DataFrame:
     """The ``top`` best-value players per position that are not currently injured."""
     value = risk_adjusted_value(spark, root)
-    injured = currently_injured_codes(_matched_with_raw(spark, root))
+    injured = currently_injured_players(spark, root).select("code")
     ids = read_table(spark, root, "gameweeks", ["id", "code"]).distinct()
     injured_ids = ids.join(injured, "code").select(F.col("id").alias("_id")).distinct()
     fit = value.join(injured_ids, value["player_id"] == injured_ids["_id"], "left_anti")
@@ -262,6 +277,38 @@ def best_available_by_position(spark: SparkSession, root: str, top: int = 5) ->
     )
 
 
+def dashboard_frame(spark: SparkSession, root: str) -> DataFrame:
+    """Each current fantasy player with price, form as of the latest match, predicted points,
+    injury risk and present injury; what is unknown is null."""
+    feed = G.corrected(spark, root, "code").where(F.col("kickoff_time").isNotNull())
+    latest = feed.groupBy("code").agg(F.max(F.struct("kickoff_time", "id", "fixture")).alias("m")).select(
+        "code", "m.kickoff_time", F.col("m.id").alias("player_id"), "m.fixture"
+    )
+    form = G.rolling_form(spark, root).select("player_id", "fixture", "kickoff_time", "form_5")
+    form = latest.join(form, ["player_id", "fixture", "kickoff_time"], "left").select("code", "player_id", "form_5")
+    # Biographies that share a code cannot be told apart.
+    risk = S.player_bios_risk(spark, root).groupBy("code").agg(
+        F.count(F.lit(1)).alias("_n"), F.first("injury_risk").alias("injury_risk")
+    ).where(F.col("_n") == 1)
+    injured = currently_injured_players(spark, root).select("code", "injured_since", F.lit(True).alias("injured"))
+    predictions = read_table(spark, root, "point_predictions", ["player_id", "predicted_points"])
+    players = read_table(spark, root, "fantasy_elements").withColumn("price", price("now_cost"))
+    return (
+        players.join(form, "code", "left").join(predictions, "player_id", "left")
+        .join(risk, "code", "left").join(injured, "code", "left")
+        .select(
+            "code", "web_name", "team", F.col("element_type").alias("position"), "price", "player_id", "form_5",
+            "predicted_points", "injury_risk", F.coalesce("injured", F.lit(False)).alias("injured"), "injured_since",
+        )
+    )
+
+
+def player_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the published dashboard table in one step and return it."""
+    warehouse = sinks.warehouse_for(spark, root, "dashboard")
+    return sinks.publish(spark, dashboard_frame(spark, root), warehouse, "player_dashboard")
+
+
 def injury_rate_by_age_band(spark: SparkSession, root: str) -> DataFrame:
     """Players, mean finite games missed per season and infinite rates per age band."""
     r = S.injury_rate_percentile(spark, root)
@@ -373,11 +420,30 @@ SELECT player_id, player_name, player_position, current_value, predicted_points,
 FROM ({star.DIM_PLAYERS_SQL}) WHERE predicted_points IS NOT NULL AND current_value > 0
 """
 
+CURRENTLY_INJURED_PLAYERS_SQL = f"""
+SELECT a.code, count(DISTINCT h.injury_id) AS open_injuries, min(a.date_from) AS injured_since
+FROM ({I.UPSERT_INJURY_HISTORY_SQL}) h JOIN ({S.ASSIGN_PLAYER_CODES_SQL}) a ON a.raw_injury_id = h.injury_id
+WHERE h.date_until = '-' AND a.code IS NOT NULL GROUP BY a.code
+"""
+
+PLAYER_DASHBOARD_SQL = f"""
+WITH latest AS (
+  SELECT * FROM {G._PLAYED}
+  QUALIFY row_number() OVER (PARTITION BY code ORDER BY kickoff_time DESC, id DESC, fixture DESC) = 1
+), bios AS (
+  SELECT code, any_value(injury_risk) AS injury_risk FROM ({S.PLAYER_BIOS_RISK_SQL}) GROUP BY code HAVING count(*) = 1
+)
+SELECT e.code, e.web_name, e.team, e.element_type AS position, e.now_cost / 10.0 AS price, l.id AS player_id,
+       f.form_5, p.predicted_points, b.injury_risk, i.code IS NOT NULL AS injured, i.injured_since
+FROM fantasy_elements e LEFT JOIN latest l ON l.code = e.code
+LEFT JOIN ({G.ROLLING_FORM_SQL}) f ON f.player_id = l.id AND f.fixture = l.fixture AND f.kickoff_time = l.kickoff_time
+LEFT JOIN point_predictions p ON p.player_id = l.id
+LEFT JOIN bios b ON b.code = e.code
+LEFT JOIN ({CURRENTLY_INJURED_PLAYERS_SQL}) i ON i.code = e.code
+"""
+
 BEST_AVAILABLE_BY_POSITION_SQL = f"""
-WITH injured AS (
-  SELECT DISTINCT a.code FROM ({S.ASSIGN_PLAYER_CODES_SQL}) a
-  JOIN historical_injuries h ON h.injury_id = a.raw_injury_id WHERE h.date_until = '-'
-), ids AS (SELECT DISTINCT g.id FROM gameweeks g JOIN injured USING (code)),
+WITH injured AS (SELECT code FROM ({CURRENTLY_INJURED_PLAYERS_SQL})), ids AS (SELECT DISTINCT g.id FROM gameweeks g JOIN injured USING (code)),
 fit AS (SELECT * FROM ({RISK_ADJUSTED_VALUE_SQL}) v WHERE v.player_id NOT IN (SELECT id FROM ids))
 SELECT player_position, rank, player_id, player_name, current_value, adjusted_points, points_per_million FROM (
   SELECT *, CAST(row_number() OVER (PARTITION BY player_position ORDER BY points_per_million DESC, player_id) AS INTEGER) AS rank

@@ -66,9 +66,11 @@ def _gw(spark, root, columns=None):
     return read_table(spark, root, "gameweeks", columns)
 
 
-def corrected(spark: SparkSession, root: str) -> DataFrame:
-    """The corrected current feed: latest delivered version of each player-fixture row."""
-    return corrected_frame(_gw(spark, root))
+def corrected(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """The corrected current feed: latest delivered version of each player-fixture row. With
+    ``columns``, only these, the identity and the delivery time are read and shuffled."""
+    needed = list(dict.fromkeys((*IDENTITY, "ingested_at", *columns))) if columns else None
+    return corrected_frame(_gw(spark, root, needed))
 
 
 def with_season(df: DataFrame) -> DataFrame:
@@ -95,22 +97,22 @@ def late_gameweek_rows(spark: SparkSession, root: str, lateness_days: int = 7) -
 def player_season_totals(spark: SparkSession, root: str) -> DataFrame:
     """Appearances and summed minutes, points, goals, assists, clean sheets, bonus and expected
     goals per player and season."""
-    g = with_season(corrected(spark, root))
+    summed = ("minutes", "total_points", "goals_scored", "assists", "clean_sheets", "bonus")
+    g = with_season(corrected(spark, root, *summed, "expected_goals"))
     return g.groupBy(F.col("id").alias("player_id"), "season").agg(
         F.count_if(F.col("minutes") > 0).alias("appearances"),
-        *[F.sum(c).cast("bigint").alias(c) for c in
-          ("minutes", "total_points", "goals_scored", "assists", "clean_sheets", "bonus")],
+        *[F.sum(c).cast("bigint").alias(c) for c in summed],
         F.sum("expected_goals").alias("expected_goals"),
     )
 
 
-def _played(spark, root):
-    return with_season(corrected(spark, root).where(F.col("kickoff_time").isNotNull()))
+def _played(spark, root, *columns):
+    return with_season(corrected(spark, root, *columns).where(F.col("kickoff_time").isNotNull()))
 
 
 def rolling_form(spark: SparkSession, root: str) -> DataFrame:
     """Mean points over the current and up to four previous fixtures per player."""
-    g = _played(spark, root)
+    g = _played(spark, root, "total_points")
     w = Window.partitionBy("id").orderBy("kickoff_time", "fixture").rowsBetween(-4, 0)
     return g.select(
         F.col("id").alias("player_id"), "fixture", "kickoff_time", "total_points",
@@ -143,7 +145,7 @@ def league_table(spark: SparkSession, root: str) -> DataFrame:
 
 def round_top_scorers(spark: SparkSession, root: str, top: int = 10) -> DataFrame:
     """The ``top`` highest-scoring players of every round, ties at the cut included."""
-    g = _played(spark, root)
+    g = _played(spark, root, "round", "total_points", "first_name", "second_name")
     per = g.groupBy("season", "round", F.col("id").alias("player_id")).agg(
         F.sum("total_points").cast("bigint").alias("points"),
         F.max_by(full_name("first_name", "second_name"), F.struct("ingested_at", "fixture")).alias("name"),
@@ -156,7 +158,7 @@ def round_top_scorers(spark: SparkSession, root: str, top: int = 10) -> DataFram
 
 def price_changes(spark: SparkSession, root: str) -> DataFrame:
     """First and last priced fixture per player and season."""
-    g = _played(spark, root).where(F.col("value").isNotNull())
+    g = _played(spark, root, "value").where(F.col("value").isNotNull())
     ko = F.unix_micros(F.col("kickoff_time").cast("timestamp"))
     price = F.col("value") / 10.0
     out = g.groupBy(F.col("id").alias("player_id"), "season").agg(
@@ -170,7 +172,7 @@ def price_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def transfer_trends(spark: SparkSession, root: str, top: int = 5) -> DataFrame:
     """The ``top`` most transferred-in players of each round of each season."""
-    g = _played(spark, root)
+    g = _played(spark, root, "round", "transfers_in")
     per = g.groupBy("season", "round", F.col("id").alias("player_id")).agg(
         F.sum("transfers_in").cast("bigint").alias("transfers_in")
     )
@@ -182,7 +184,7 @@ def transfer_trends(spark: SparkSession, root: str, top: int = 5) -> DataFrame:
 
 def expected_vs_actual(spark: SparkSession, root: str, min_minutes: int = 900) -> DataFrame:
     """Goals against expected goals per player and season, for players with ``min_minutes`` or more."""
-    g = _played(spark, root)
+    g = _played(spark, root, "minutes", "goals_scored", "expected_goals")
     per = g.groupBy(F.col("id").alias("player_id"), "season").agg(
         F.sum("minutes").cast("bigint").alias("minutes"),
         F.sum("goals_scored").cast("bigint").alias("goals"),
@@ -196,7 +198,7 @@ def expected_vs_actual(spark: SparkSession, root: str, min_minutes: int = 900) -
 
 def value_for_money(spark: SparkSession, root: str) -> DataFrame:
     """Points per million of average price per player and season."""
-    g = _played(spark, root)
+    g = _played(spark, root, "total_points", "value")
     per = g.groupBy(F.col("id").alias("player_id"), "season").agg(
         F.sum("total_points").cast("bigint").alias("points"),
         F.avg(F.col("value") / 10.0).alias("avg_price"),
@@ -208,9 +210,18 @@ def value_for_money(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def points_conceded_by_opponent(spark: SparkSession, root: str) -> DataFrame:
+    """Appearances against each team and their mean points, per season and position: how much a
+    team gives away, to judge how hard coming fixtures are."""
+    g = _played(spark, root, "opponent_team", "position", "minutes", "total_points").where(F.col("minutes") > 0)
+    return g.groupBy("season", "opponent_team", "position").agg(
+        F.count(F.lit(1)).alias("appearances"), F.avg("total_points").alias("mean_points")
+    )
+
+
 def home_away_split(spark: SparkSession, root: str) -> DataFrame:
     """Games and mean points at home and away per player, over fixtures actually played."""
-    g = corrected(spark, root).where(F.col("minutes") > 0)
+    g = corrected(spark, root, "minutes", "was_home", "total_points").where(F.col("minutes") > 0)
     home = F.col("was_home")
     return g.groupBy(F.col("id").alias("player_id")).agg(
         F.count_if(home).alias("home_games"),
@@ -372,6 +383,11 @@ SELECT id AS player_id, season, CAST(sum(total_points) AS BIGINT) AS points,
 FROM {_PLAYED} GROUP BY id, season HAVING count(value) > 0
 """
 
+POINTS_CONCEDED_BY_OPPONENT_SQL = f"""
+SELECT season, opponent_team, position, count(*) AS appearances, avg(total_points) AS mean_points
+FROM {_PLAYED} WHERE minutes > 0 GROUP BY season, opponent_team, position
+"""
+
 HOME_AWAY_SPLIT_SQL = f"""
 SELECT id AS player_id, CAST(count(*) FILTER (WHERE was_home) AS BIGINT) AS home_games,
        CAST(count(*) FILTER (WHERE NOT was_home) AS BIGINT) AS away_games,

@@ -31,11 +31,27 @@ def performance_order():
     return [F.col("kickoff_time").asc_nulls_last(), "id", "round", "fixture", "ingested_at"]
 
 
-def wide_frame(gameweeks: DataFrame, bios: DataFrame, elements: DataFrame) -> DataFrame:
-    """Every feed row with surrogate keys, biography, risk and current price."""
+def keyed_frame(gameweeks: DataFrame) -> DataFrame:
+    """Every feed row with its surrogate keys: all that teams, fixtures and facts need."""
     keyed = row_ids(gameweeks, "performance_id", performance_order())
     keyed = surrogate_key(keyed, "team", "team_id", "performance_id")
     keyed = surrogate_key(keyed, "fixture", "fixture_id", "performance_id")
+    home, away = split_fixture("fixture")
+    return keyed.select(
+        "performance_id",
+        F.col("date").alias("date_id"),
+        F.col("id").alias("player_id"),
+        "code",
+        full_name("first_name", "second_name").alias("name"),
+        "position", "team", "team_id", "fixture", "fixture_id",
+        home.alias("home_team"), away.alias("away_team"),
+        "round", "team_h_score", "team_a_score", *MEASURES,
+    )
+
+
+def wide_frame(gameweeks: DataFrame, bios: DataFrame, elements: DataFrame) -> DataFrame:
+    """Every feed row with surrogate keys, biography, risk and current price."""
+    keyed = keyed_frame(gameweeks)
     # Biography only where exactly one biography row carries the code.
     one_bio = (
         bios.groupBy("code")
@@ -45,20 +61,11 @@ def wide_frame(gameweeks: DataFrame, bios: DataFrame, elements: DataFrame) -> Da
         .withColumnRenamed("code", "_bcode")
     )
     price = elements.select(F.col("code").alias("_ecode"), "now_cost")
-    home, away = split_fixture("fixture")
     enriched = (
         keyed.join(one_bio, keyed["code"] == one_bio["_bcode"], "left")
         .join(price, keyed["code"] == price["_ecode"], "left")
     )
-    return enriched.select(
-        "performance_id",
-        F.col("date").alias("date_id"),
-        F.col("id").alias("player_id"),
-        full_name("first_name", "second_name").alias("name"),
-        "position", "team", "team_id", "fixture", "fixture_id",
-        home.alias("home_team"), away.alias("away_team"),
-        "round", "team_h_score", "team_a_score", *MEASURES, *BIO_FIELDS, "now_cost",
-    )
+    return enriched.select(*WIDE_COLUMNS)
 
 
 def players_frame(wide: DataFrame, predictions: DataFrame) -> DataFrame:
@@ -120,17 +127,17 @@ def dim_players(spark: SparkSession, root: str) -> DataFrame:
 
 def dim_teams(spark: SparkSession, root: str) -> DataFrame:
     """Team dimension."""
-    return teams_frame(_wide(spark, root))
+    return teams_frame(keyed_frame(read_table(spark, root, "gameweeks")))
 
 
 def dim_fixtures(spark: SparkSession, root: str) -> DataFrame:
     """Fixture dimension."""
-    return fixtures_frame(_wide(spark, root))
+    return fixtures_frame(keyed_frame(read_table(spark, root, "gameweeks")))
 
 
 def fct_performance(spark: SparkSession, root: str) -> DataFrame:
     """Performance fact rows."""
-    return fact_frame(_wide(spark, root))
+    return fact_frame(keyed_frame(read_table(spark, root, "gameweeks")))
 
 
 def _foreign_keys(calendar: DataFrame, players: DataFrame, teams: DataFrame, fixtures: DataFrame):

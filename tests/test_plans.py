@@ -37,3 +37,14 @@ def test_extraction_is_the_python_step(spark, sf01):
 def test_top_k_limits_before_the_shuffle(spark, sf01):
     text = plan_text(gameweeks.round_top_scorers(spark, sf01))
     assert "WindowGroupLimit" in text
+
+
+def test_form_reads_only_its_columns(spark, sf01):
+    text = plan_text(gameweeks.rolling_form(spark, sf01))
+    assert "total_points" in text and "web_name" not in text and "expected_goals" not in text
+
+
+def test_team_keys_need_only_the_feed(spark, sf01, tmp_path):
+    (tmp_path / "gameweeks.parquet").symlink_to(f"{sf01}/gameweeks.parquet")
+    teams = spark.read.parquet(f"{sf01}/gameweeks.parquet").select("team").distinct().count()
+    assert star.dim_teams(spark, str(tmp_path)).count() == teams
