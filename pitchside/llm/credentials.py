@@ -41,20 +41,23 @@ def _matches(text: Column, rank: int, name: str, pattern: str, group: int, least
     """The matches of one kind from left to right, as SPANS with offsets in code points."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.transform(F.split(text, pattern, -1), F.length)
-
-    def total(lengths: Column, n: Column) -> Column:
-        return F.aggregate(F.slice(lengths, F.lit(1), n), F.lit(0), lambda a, b: a + b)
-
-    def span(match: Column, i: Column) -> Column:
-        start = total(gaps, i + 1) + total(F.transform(found, F.length), i)
-        value = F.regexp_extract(match, pattern, group) if group else match
-        return F.struct(
-            start.alias("start"), F.lit(rank).alias("rank"), (start + F.length(match)).alias("end"), F.lit(name).alias("kind"),
-            F.when(F.length(value) >= least, F.sha2(value.cast("binary"), 256)).alias("value_hash"),
+    # The piece after the last match is paired with null.
+    pieces = F.zip_with(gaps, found, lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")))
+
+    def add(state: Column, piece: Column) -> Column:
+        start = state["at"] + piece["gap"]
+        end = start + F.length(piece["match"])
+        value = F.regexp_extract(piece["match"], pattern, group) if group else piece["match"]
+        span = F.struct(
+            start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(name).alias("kind"),
+            F.sha2(value.cast("binary"), 256).alias("value_hash"),
         )
+        spans = F.when(F.length(value) >= least, F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
+        return F.struct(end.alias("at"), spans.alias("spans"))
 
-    spans = F.filter(F.transform(found, span), lambda s: s["value_hash"].isNotNull())
-    return F.when(text.rlike(pattern), spans.cast(SPANS)).otherwise(F.array().cast(SPANS))
+    none = F.array().cast(SPANS)
+    spans = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda state: state["spans"])
+    return F.when(text.rlike(pattern), spans.cast(SPANS)).otherwise(none)
 
 
 def find_secrets(df: DataFrame, owner: str = "source", text: str = "text", copied_owners: int = COPIED_OWNERS) -> DataFrame:
