@@ -19,7 +19,7 @@ def odd(data_dir):
     gameweeks.merge_gameweek_corrections, gameweeks.league_table, gameweeks.gameweek_schema_violations,
 ])
 def test_runs_on_odd_rows(spark, odd, fn):
-    assert fn(spark, odd).count() >= 0
+    assert fn(spark, odd).count() > 0
 
 
 def test_clean_keeps_every_named_row(spark, sf001):
