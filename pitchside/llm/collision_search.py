@@ -7,7 +7,9 @@ products decide. While there are too few candidates all windows widen by a facto
 rehashing), which only reads the newly covered ends of the sorted arrays.
 
 The largest inner product is a nearest-neighbour search once every vector is given one more
-component that brings it to the longest length (Bachrach et al., 2014).
+component that brings it to the longest length (Bachrach et al., 2014). A long way up makes near
+and far vectors alike, so only vectors of about the same length share a block, and each block is
+lifted to its own longest length (Yan et al., 2018).
 
 Vectors and queries are dealt into blocks of bounded size, and each pair of blocks is one piece of
 work with its own sorted arrays, so no task holds more than two blocks.
@@ -15,6 +17,8 @@ work with its own sorted arrays, so no task holds more than two blocks.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,6 +29,8 @@ from pitchside.llm.tables import read
 
 # About how many vectors and queries meet in one piece of work.
 VECTORS, QUERIES = 8192, 2048
+# The longest vector of a block is at most about this many times as long as the shortest.
+SPREAD = 1.1
 PROJECTIONS = 64
 # Share of the projections in which a candidate collides.
 THRESHOLD = 0.75
@@ -50,9 +56,24 @@ def _pack(batches):
             )
 
 
-def _blocks(vectors: DataFrame, rows: int, per_block: int) -> DataFrame:
-    n = max(1, -(-rows // per_block))
-    dealt = vectors.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int"))
+def _by_length(vectors: DataFrame) -> tuple[DataFrame, int]:
+    """The vectors with their ``block``, which holds one range of lengths or a part of it, and the
+    number of blocks."""
+    squares = F.aggregate("embedding", F.lit(0.0), lambda a, x: a + x * x)
+    # Sums that leave the range of doubles count as its ends.
+    inside = F.least(F.greatest(squares, F.lit(1e-300)), F.lit(1e300))
+    ranged = vectors.withColumn("_range", F.round(F.log(inside) / (2 * math.log(SPREAD))).cast("int"))
+    places, blocks = [], 0
+    for length, rows in sorted(ranged.groupBy("_range").count().collect()):
+        parts = -(-rows // VECTORS)
+        places.append((length, blocks, parts))
+        blocks += parts
+    places = vectors.sparkSession.createDataFrame(places, "_range int, _first int, _parts int")
+    block = (F.col("_first") + F.pmod(F.xxhash64("vec_id"), F.col("_parts"))).cast("int")
+    return ranged.join(F.broadcast(places), "_range").select(*vectors.columns, block.alias("block")), max(1, blocks)
+
+
+def _packed(dealt: DataFrame) -> DataFrame:
     return dealt.repartition("block").sortWithinPartitions("block").mapInArrow(_pack, "block int, size int, ids binary, vectors binary")
 
 
@@ -60,11 +81,13 @@ def _matrix(raw: bytes, size: int) -> np.ndarray:
     return np.frombuffer(raw, np.float64).reshape(-1, size)
 
 
-def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, longest: float, nearest: int):
+def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, nearest: int):
     """(query, ids, inner products) of the nearest candidates of each query in one block."""
     n, size = vectors.shape
     directions = np.random.default_rng(size).standard_normal((size + 1, PROJECTIONS))
-    missing = np.sqrt(np.maximum(longest**2 - (vectors**2).sum(1), 0))
+    squares = (vectors**2).sum(1)
+    longest = np.sqrt(squares.max())
+    missing = np.sqrt(longest**2 - np.minimum(squares, longest**2))
     projected = vectors @ directions[:-1] + missing[:, None] * directions[-1]
     scaled = queries * (longest / np.sqrt((queries**2).sum(1)))[:, None]
     centres = scaled @ directions[:-1]
@@ -73,9 +96,10 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
     wanted = min(n, nearest + 1 + max(LEAST_VERIFIED, int(VERIFIED * n)))
     for q, (query_id, query) in enumerate(zip(query_ids, queries)):
         half = 0.5 * longest
+        found = np.arange(n)
         collisions = np.zeros(n, np.int64)
         low = high = np.array([np.searchsorted(a, c) for a, c in zip(arrays, centres[q])])
-        while True:
+        while wanted < n:
             wider_low = np.array([np.searchsorted(a, c - half) for a, c in zip(arrays, centres[q])])
             wider_high = np.array([np.searchsorted(a, c + half, side="right") for a, c in zip(arrays, centres[q])])
             ends = [order[p, a:b] for p in range(PROJECTIONS) for a, b in ((wider_low[p], low[p]), (high[p], wider_high[p]))]
@@ -92,13 +116,13 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
         yield query_id, ids[found][best], products[best]
 
 
-def _search(longest: float, nearest: int):
+def _search(nearest: int):
     def run(batches):
         for batch in batches:
             for row in batch.to_pylist():
                 vectors, queries = _matrix(row["vectors"], row["size"]), _matrix(row["query_vectors"], row["size"])
                 ids, query_ids = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["query_ids"], np.int64)
-                for query_id, found, products in search_block(ids, vectors, query_ids, queries, longest, nearest):
+                for query_id, found, products in search_block(ids, vectors, query_ids, queries, nearest):
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.full(len(found), query_id)), pa.array(found), pa.array(products)], names=["query_id", "vec_id", "score"]
                     )
@@ -119,17 +143,15 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, nearest: int = NEARE
         return values.where(finite & F.exists("embedding", lambda x: x != 0))
 
     base, asked = usable(vectors), usable(queries)
-    squares = F.aggregate("embedding", F.lit(0.0), lambda a, x: a + x * x)
-    rows, longest = base.agg(F.count("*"), F.sqrt(F.max(squares))).first()
-    n_asked = asked.count()
-    left = _blocks(base, rows, VECTORS)
-    right = _blocks(asked, n_asked, QUERIES).select(F.col("block").alias("query_block"), "size", F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"))
-    left_blocks, right_blocks = max(1, -(-rows // VECTORS)), max(1, -(-n_asked // QUERIES))
+    dealt, left_blocks = _by_length(base)
+    right_blocks = max(1, -(-asked.count() // QUERIES))
+    left = _packed(dealt)
+    right = _packed(asked.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(right_blocks)).cast("int"))).select(F.col("block").alias("query_block"), "size", F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"))
     # Every pair of blocks meets once, under a key of its own.
     left = left.withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(right_blocks - 1))))
     right = right.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(left_blocks - 1))))
     pairs = left.join(right, ["block", "query_block", "size"]).repartition(min(left_blocks * right_blocks, 10_000), "block", "query_block")
-    found = pairs.mapInArrow(_search(longest or 0.0, nearest), "query_id long, vec_id long, score double")
+    found = pairs.mapInArrow(_search(nearest), "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= nearest).select("query_id", "rank", "vec_id", "score")
 

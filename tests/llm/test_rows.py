@@ -30,6 +30,24 @@ def test_search_recall_against_all_pairs(spark):
     assert all(r.query_id < 2000 and r.vec_id < 2000 for r in rows)
 
 
+def test_search_recall_with_unequal_lengths(spark):
+    rng = np.random.default_rng(5)
+    even = rng.standard_normal((6000, 64))
+    even /= np.linalg.norm(even, axis=1)[:, None]
+    one_long = np.ones((6000, 1))
+    one_long[100] = 3
+    for lengths in (one_long, rng.lognormal(0, 0.1, (6000, 1))):
+        vectors = even * lengths
+        table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+        found = {}
+        for r in nearest_vectors(table, table.where("vec_id % 100 = 0")).collect():
+            found.setdefault(r.query_id, set()).add(r.vec_id)
+        products = vectors[::100] @ vectors.T
+        products[np.arange(60), np.arange(0, 6000, 100)] = -np.inf
+        hits = sum(len(found[100 * i] & set(np.argsort(-p)[:20].tolist())) for i, p in enumerate(products))
+        assert hits >= 0.9 * 20 * 60
+
+
 def test_curve_visits_neighbouring_cells(spark):
     for dims, bits in ((2, 3), (3, 2)):
         side = 1 << bits
