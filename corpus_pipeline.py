@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchside.llm.contamination import benchmark_hits, contaminated
+from pitchside.llm.contamination import benchmark_hits, contaminated, without_hits
 from pitchside.llm.curve_shards import cut_shards, document_dims
 from pitchside.llm.mixture import DOMAIN_WEIGHTS, mix_sources, with_domain
 from pitchside.llm.near_duplicates import near_duplicates
@@ -35,9 +35,12 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents without a notable share of benchmark text."""
+    """Documents without a notable share of benchmark text, and without the little they have."""
     found = benchmark_hits(spark, read(spark, root, "benchmark"), F.col("text"))
-    return docs.withColumn("_found", found).where(~contaminated(F.col("_found"))).select(*docs.columns)
+    clean = docs.withColumn("_found", found).where(~contaminated(F.col("_found")))
+    cut = clean.withColumn("text", without_hits(F.col("text"), F.col("_found")))
+    n_chars = F.when(F.size("_found.spans") > 0, F.length("text")).otherwise(F.col("n_chars"))
+    return cut.withColumn("n_chars", n_chars).select(*docs.columns)
 
 
 def keep_mixture(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -211,7 +211,8 @@ def _scanner(shared):
             rows[i] |= {"spans": [{"start": s, "end": e} for s, e in _union(spans)], "items": sorted(items)}
         return pa.array(rows, pa.struct([("n_words", pa.int64()), ("spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), ("items", pa.list_(pa.string()))]))
 
-    return scan
+    # Spark would run a deterministic function again for each filter and column that reads its result.
+    return scan.asNondeterministic()
 
 
 def words_hit(found: Column) -> Column:
@@ -224,6 +225,26 @@ def contaminated(found: Column, coverage: float = COVERAGE) -> Column:
     return (hit > 0) & (hit * round(1 / coverage) >= found["n_words"])
 
 
+def without_hits(text: Column, found: Column) -> Column:
+    """The text without its hit words and what stands between them; all else stays as it is."""
+
+    @F.arrow_udf("string")
+    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        splitter, out = Splitter(ALPHANUMERIC, LOWER), texts.to_pylist()
+        for i, hits in enumerate(spans.to_pylist()):
+            if out[i] is None or not hits:
+                continue
+            (block,) = splitter.blocks(pa.array([out[i]], pa.string()))
+            raw, kept, at = block.raw.tobytes(), [], 0
+            for span in hits:
+                kept.append(raw[at : block.starts[span["start"]]])
+                at = block.ends[span["end"] - 1]
+            out[i] = b"".join([*kept, raw[at:]]).decode()
+        return pa.array(out, pa.string())
+
+    return F.coalesce(cut(F.when(F.size(found["spans"]) > 0, text), found["spans"]), text)
+
+
 def find_contamination(spark: SparkSession, root: str) -> DataFrame:
     """Words of every document that occur in test items, 13 in a row or a whole shorter item."""
     found = F.col("_found")

@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_uncontaminated
 from pitchside.llm.contamination import benchmark_hits, contaminated, words_hit
 from pitchside.llm.credentials import find_secrets
 from pitchside.llm.language import fit_languages, language
@@ -107,6 +108,17 @@ def test_benchmark_windows_match_brute_force(spark, corpus):
         assert row.bad == (bool(hit) and 20 * len(hit) >= len(text))
 
 
+def test_kept_documents_lose_their_benchmark_passages(spark, scratch):
+    # Invented texts.
+    item, rest = " ".join(f"q{i}é" for i in range(15)), " ".join(f"w{i}" for i in range(400))
+    spark.createDataFrame([(1, item), (2, "Short one")], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    rows = [(1, f"Ü: {rest} ({item.upper().replace('É', 'é')}). {rest}, short - ONE!"), (2, f"{rest} {item}"), (3, f"{item} {rest}"[:200]), (4, None), (5, ""), (6, " a,  b ")]
+    docs = spark.createDataFrame(rows, SCHEMA).withColumn("n_chars", F.length("text"))
+    found = keep_uncontaminated(spark, docs, scratch).collect()
+    assert all(r.n_chars == (None if r.text is None else len(r.text)) for r in found)
+    assert {r.doc_id: r.text for r in found} == {1: f"Ü: {rest} (). {rest}, !", 2: f"{rest} ", 4: None, 5: "", 6: " a,  b "}
+
+
 def test_secrets_are_placed_and_judged_by_owners(spark):
     # Invented credentials.
     shared, own = "AKIA" + "EXAMPLE0" * 2, "0123456789abcdef" * 2
