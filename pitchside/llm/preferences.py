@@ -41,31 +41,37 @@ def preference_examples(turns: DataFrame) -> DataFrame:
     ``chosen`` tells the side: ``prompt``, ``n_prompt_turns``, ``chosen``, ``chosen_mask``,
     ``rejected``, ``rejected_mask`` and ``differs``.
 
-    Turns are ordered by number. Of several rows for one turn of a side the smallest role and
-    text counts. A null role or text is rendered as an empty one. Rows with a null pair, side or
+    Turns are ordered by number. All different rows for one turn of a side are rendered, ordered
+    by role and text; they still count as one turn. A null role is rendered as an empty one, and
+    so is a null text where the side has no other text for that turn. Rows with a null pair, side or
     turn belong to no conversation. A pair that lacks a side, or whose sides are equal, keeps its
-    row, with an empty completion; ``differs`` is false for equal sides. Turns meet by a grouped
-    minimum before a conversation is put together, so repeated rows do not travel."""
+    row, with an empty completion; ``differs`` is false for equal sides. Turns meet as sets before
+    a conversation is put together, so repeated rows do not travel."""
     known = turns.where(F.col("pair_id").isNotNull() & F.col("chosen").isNotNull() & F.col("turn").isNotNull())
-    said = F.struct(F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    met = known.groupBy("pair_id", "turn").agg(
-        F.min(F.when(F.col("chosen"), said)).alias("yes"), F.min(F.when(~F.col("chosen"), said)).alias("no")
-    )
+    said = F.struct(F.coalesce("role", F.lit("")).alias("role"), "text")
+
+    def rows(of_side: Column) -> Column:
+        found = F.collect_set(F.when(of_side, said))
+        texts = F.filter(found, lambda t: t["text"].isNotNull())
+        empty = F.transform(found, lambda t: F.struct(t["role"].alias("role"), F.lit("").alias("text")))
+        return F.sort_array(F.when(F.size(texts) > 0, texts).otherwise(empty))
+
+    met = known.groupBy("pair_id", "turn").agg(rows(F.col("chosen")).alias("yes"), rows(~F.col("chosen")).alias("no"))
     pairs = met.groupBy("pair_id").agg(F.array_sort(F.collect_list(F.struct("turn", "yes", "no"))).alias("turns"))
-    first_apart = F.array_min(F.transform(F.filter("turns", lambda t: ~t["yes"].eqNullSafe(t["no"])), lambda t: t["turn"]))
+    first_apart = F.array_min(F.transform(F.filter("turns", lambda t: t["yes"] != t["no"]), lambda t: t["turn"]))
     pairs = pairs.withColumn("apart", first_apart)
 
     def side(name: str, common: bool) -> Column:
         def belongs(t: Column) -> Column:
             shared = F.col("apart").isNull() | (t["turn"] < F.col("apart"))
-            return t[name].isNotNull() & (shared if common else ~shared)
+            return (F.size(t[name]) > 0) & (shared if common else ~shared)
 
         return F.transform(F.filter("turns", belongs), lambda t: t[name])
 
-    parts = pairs.select("pair_id", "apart", side("yes", True).alias("both"), side("yes", False).alias("yes"), side("no", False).alias("no"))
+    parts = pairs.select("pair_id", "apart", side("yes", True).alias("both"), F.flatten(side("yes", False)).alias("yes"), F.flatten(side("no", False)).alias("no"))
     return parts.select(
         "pair_id",
-        _render(F.col("both")).alias("prompt"),
+        _render(F.flatten("both")).alias("prompt"),
         F.size("both").alias("n_prompt_turns"),
         _render(F.col("yes")).alias("chosen"),
         _mask(F.col("yes")).alias("chosen_mask"),

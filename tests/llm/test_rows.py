@@ -96,3 +96,13 @@ def test_shared_turns_become_the_prompt(spark):
     assert [one.chosen[a:b] for a, b in one.chosen_mask] == ["Yés."] and [one.rejected[a:b] for a, b in one.rejected_mask] == ["No"]
     assert "Why?" in one.rejected and not rows[2].differs and rows[2].chosen == ""
     assert rows[3].rejected == "" and rows[3].n_prompt_turns == 0 and len(rows) == 3
+
+
+def test_all_texts_of_a_turn_are_rendered(spark):
+    # Invented chat turns.
+    turns = [(1, side, 0, *said) for side in (True, False) for said in (("user", "b"), ("user", "a"), ("user", "a"), ("assistant", None), (None, None))]
+    turns += [(1, True, 1, "assistant", "x"), (1, True, 1, "assistant", "y"), (1, False, 1, "assistant", "x"), (1, False, 2, "user", None)]
+    (row,) = preference_examples(spark.createDataFrame(turns, "pair_id long, chosen boolean, turn long, role string, text string")).collect()
+    assert row.prompt == "<|im_start|>user\na<|im_end|>\n<|im_start|>user\nb<|im_end|>\n" and row.n_prompt_turns == 1
+    assert [row.chosen[a:b] for a, b in row.chosen_mask] == ["x", "y"]
+    assert row.rejected == "<|im_start|>assistant\nx<|im_end|>\n<|im_start|>user\n<|im_end|>\n" and row.differs
