@@ -66,7 +66,7 @@ class WordIds:
     """Token ids of words, remembered by their hash in a table of fixed size, where a new word takes
     the place of an older one."""
 
-    BITS, MOST_IDS = 21, 1 << 24
+    BITS, MOST_IDS = 22, 1 << 24
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
@@ -83,7 +83,13 @@ class WordIds:
 
     def _learn(self, words: np.ndarray, block: Block, where: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         raw = block.raw.tobytes()
-        ids = self._encode([raw[a:b].decode() for a, b in zip(block.starts[where].tolist(), block.ends[where].tolist())])
+        texts = [raw[a:b] for a, b in zip(block.starts[where].tolist(), block.ends[where].tolist())]
+        # Nothing is left to normalise or to cut in a word of plain letters.
+        tokenize = self.tokenizer.model.tokenize
+        ids = [[t.id for t in tokenize(text.lower().decode())] if text.isalpha() else None for text in texts]
+        others = [i for i, found in enumerate(ids) if found is None]
+        for i, found in zip(others, self._encode([texts[i].decode() for i in others])):
+            ids[i] = found
         n = np.fromiter(map(len, ids), np.int32, len(ids))
         flat = np.fromiter((i for word in ids for i in word), np.uint32, int(n.sum()))
         if self.used + len(flat) > len(self.ids):
@@ -139,14 +145,17 @@ class Neighbours:
         holds = np.diff(self.first)
         rarity = np.log1p((size - holds + 0.5) / (holds + 0.5))
         self.weight = rarity[term] * often * (K1 + 1) / (often + K1 * (1 - B + B * sizes[self.document] / max(sizes.mean(), 1)))
-        # The same entries by document, the most telling first.
-        order = np.lexsort((term, -self.weight, self.document))
-        self.terms, self.own = term[order], np.searchsorted(self.document[order], np.arange(size + 1))
+        # The same entries by document.
+        self.order = np.argsort(self.document.astype(np.min_scalar_type(size)), kind="stable")
+        self.term, self.own = term, np.append(0, np.cumsum(np.bincount(self.document, minlength=size)))
         self.used = np.zeros(size, bool)
 
     def nearest(self, seed: int) -> np.ndarray:
         """Unused documents that share telling terms with ``seed``, most alike first."""
-        terms = self.terms[self.own[seed] : min(self.own[seed] + QUERY_TERMS, self.own[seed + 1])]
+        own = self.order[self.own[seed] : self.own[seed + 1]]
+        if len(own) > QUERY_TERMS:
+            own = own[np.argpartition(-self.weight[own], QUERY_TERMS)[:QUERY_TERMS]]
+        terms = self.term[own]
         starts, sizes = self.first[terms], self.first[terms + 1] - self.first[terms]
         at = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
         scores = np.bincount(self.document[at], self.weight[at], len(self.used))
