@@ -38,9 +38,9 @@ def date_parts(name: str, d: Column) -> dict[str, Column]:
     }
 
 
-def age_years(dob, as_of: _dt.date | str) -> Column:
+def age_years(dob, as_of: _dt.date | str | Column) -> Column:
     """Age to the nearest year (half to even), not completed years."""
-    days = F.datediff(F.lit(_as_date(as_of)), col(dob))
+    days = F.datediff(as_of if isinstance(as_of, Column) else F.lit(_as_date(as_of)), col(dob))
     return F.bround(days / F.lit(DAYS_PER_YEAR), 0).cast("int")
 
 

@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitchside.operators.joins import small
+
 
 def prefix_counts(counts: DataFrame, value_col: str, n_col: str, partitions: int | None = None) -> DataFrame:
     """Add ``_below``, the sum of ``n_col`` over all rows with a smaller ``value_col``
@@ -80,3 +82,17 @@ def average_percentile(df: DataFrame, value_col: str, out_col: str = "percentile
     """Attach the average-rank percentile of ``value_col`` to every row."""
     pct = value_percentiles(df, value_col, out_col).withColumnRenamed(value_col, "_v")
     return df.join(pct, df[value_col] == pct["_v"], "left").drop("_v")
+
+
+def percentile_within(df: DataFrame, group: str, value_col: str, out_col: str = "percentile") -> DataFrame:
+    """Attach the average-rank percentile of ``value_col`` among the rows of the same ``group``.
+    Meant for values with few distinct ones per group, such as rounded rates: those of one group
+    are summed in one task, however many rows hold them."""
+    counts = df.where(F.col(value_col).isNotNull()).groupBy(group, value_col).agg(F.count(F.lit(1)).alias("_n"))
+    rows = Window.partitionBy(group)
+    below = F.coalesce(F.sum("_n").over(rows.orderBy(value_col).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ranked = counts.select(
+        F.col(group).alias("_g"), F.col(value_col).alias("_v"), ((below + (F.col("_n") + 1) / 2.0) / F.sum("_n").over(rows)).alias(out_col)
+    )
+    ranked = small(ranked)
+    return df.join(ranked, df[group].eqNullSafe(ranked["_g"]) & (df[value_col] == ranked["_v"]), "left").drop("_g", "_v")

@@ -28,11 +28,12 @@ def _na(c: str):
     return X.null_if(c, "NA")
 
 
-def clean_frame(raw: DataFrame, clubs: DataFrame, as_of=AS_OF, keep_raw_until: bool = False) -> DataFrame:
+def clean_frame(raw: DataFrame, clubs: DataFrame, as_of=AS_OF, keep_raw_until: bool = False, extra=()) -> DataFrame:
     """Raw injury rows to the typed clean columns.
 
     Rows whose player is 'NA', NULL or blank are dropped; every other row gives one row.
-    ``keep_raw_until`` also carries the raw ``date_until`` text as ``date_until_raw``.
+    ``keep_raw_until`` also carries the raw ``date_until`` text as ``date_until_raw``, and
+    ``extra`` names raw columns that ride along unchanged.
     """
     player = F.col("player")
     named = raw.where(player.isNotNull() & (player != "NA") & (X.strip(player) != ""))
@@ -61,12 +62,13 @@ def clean_frame(raw: DataFrame, clubs: DataFrame, as_of=AS_OF, keep_raw_until: b
         X.days_count(_na("days")).alias("days_injured"),
         X.games_count(_na("games_missed")).alias("games_missed"),
         F.col("date_until").alias("date_until_raw"),
+        *extra,
     )
     typed = lookup(typed, clubs, "_club", "long_name", "short_name", "current_club")
     def parts(name):
         return [c.alias(n) for n, c in D.date_parts(name, F.col(name)).items()]
 
-    names = list(CLEAN_COLUMNS) + (["date_until_raw"] if keep_raw_until else [])
+    names = list(CLEAN_COLUMNS) + (["date_until_raw"] if keep_raw_until else []) + list(extra)
     return typed.select(
         "raw_injury_id", "first_name", "second_name", "current_club",
         *parts("dob"), "dob",
@@ -74,7 +76,7 @@ def clean_frame(raw: DataFrame, clubs: DataFrame, as_of=AS_OF, keep_raw_until: b
         "height", "nationality", "int_caps", "int_goals", "season", "injury",
         *parts("date_from"), "date_from",
         *parts("date_until"), "date_until",
-        "days_injured", "games_missed", "date_until_raw",
+        "days_injured", "games_missed", "date_until_raw", *extra,
     ).select(*names)
 
 

@@ -83,13 +83,14 @@ def rate_frame(career: DataFrame) -> DataFrame:
     return average_percentile(rated, "per_season").select(*PLAYER_KEY, "per_season", "percentile")
 
 
-def risk_frame(rates: DataFrame, rules: DataFrame) -> DataFrame:
-    """Injury risk 0..10 = percentile * 10, half to even, then the ordered risk patches."""
+def risk_frame(rates: DataFrame, rules: DataFrame, extra=()) -> DataFrame:
+    """Injury risk 0..10 = percentile * 10, half to even, then the ordered risk patches.
+    ``extra`` columns ride along in front."""
     bios = rates.withColumn(
         "injury_risk", F.bround(F.col("percentile") * 10.0, 0).cast("int")
     ).withColumnRenamed("team", "current_club")
     bios = apply_rules(bios, rules, "injury_risk")
-    return bios.select("code", "first_name", "second_name", "current_club", *BIO_COLUMNS[3:], "injury_risk")
+    return bios.select(*extra, "code", "first_name", "second_name", "current_club", *BIO_COLUMNS[3:], "injury_risk")
 
 
 def history_frame(matched: DataFrame) -> DataFrame:

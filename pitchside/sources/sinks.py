@@ -12,9 +12,11 @@ from __future__ import annotations
 import hashlib
 import json
 import uuid
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def warehouse_root(spark: SparkSession) -> str:
@@ -108,6 +110,8 @@ def read_stored(spark: SparkSession, root: str, name: str) -> DataFrame:
             known = column.isin(*[v for v in values if v is not None])
             df = df.where(known | column.isNull() if None in values else known).withColumn(manifest["by"], column.cast(manifest["type"]))
         parts.append(df)
+    if not parts:  # all partitions were replaced by nothing
+        return spark.createDataFrame([], StructType.fromJson(manifest["schema"]))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -133,17 +137,32 @@ def publish(spark: SparkSession, df: DataFrame | None, root: str, name: str, sta
     return read_stored(spark, root, name)
 
 
-def publish_partitions(spark: SparkSession, df: DataFrame, root: str, name: str, part_col: str) -> None:
+def stored_partitions(spark: SparkSession, root: str, name: str) -> list:
+    """Partition values of table ``name``, as text where they are dates; none if it doesn't exist."""
+    folders = _manifest(spark, root, name)["folders"] if table_exists(spark, root, name) else []
+    return [v for _, values in folders for v in values]
+
+
+def publish_partitions(spark: SparkSession, df: DataFrame, root: str, name: str, part_col: str, replaced=()) -> None:
     """Replace only the partitions of table ``name`` (partitioned by ``part_col``) that ``df``
-    holds rows for. The new version takes the other partitions from the folders they are in."""
+    holds rows for, and those in ``replaced``, which go if it has none. The new version takes the
+    other partitions from the folders they are in."""
     folder = f"data-{uuid.uuid4().hex}"
     df.write.partitionBy(part_col).parquet(f"{root}/{name}/{folder}")
     kind = df.schema[part_col].dataType.simpleString()
     # Partition values come from folder names; no row is read.
-    new = [r[0] for r in spark.read.parquet(f"{root}/{name}/{folder}").select(part_col).distinct().collect()]
+    fs, p = _fs(spark, f"{root}/{name}/{folder}")
+    new = []
+    if any(f.isDirectory() for f in fs.listStatus(p)):
+        new = [_plain(r[0]) for r in spark.read.parquet(f"{root}/{name}/{folder}").select(part_col).distinct().collect()]
+    gone = {*new, *map(_plain, replaced)}
     old = _manifest(spark, root, name)["folders"] if table_exists(spark, root, name) else []
-    kept = [[f, [v for v in values if v not in new]] for f, values in old]
-    _commit(spark, root, name, {"by": part_col, "type": kind, "folders": [*[x for x in kept if x[1]], [folder, new]]})
+    folders = [[f, [v for v in values if v not in gone]] for f, values in old] + [[folder, new]]
+    _commit(spark, root, name, {"by": part_col, "type": kind, "schema": df.schema.jsonValue(), "folders": [x for x in folders if x[1]]})
+
+
+def _plain(value):
+    return value.isoformat() if isinstance(value, date) else value
 
 
 def conform(df: DataFrame, schema) -> DataFrame:
