@@ -15,8 +15,15 @@ def price(c) -> Column:
 
 
 def integer_part(c) -> Column:
-    """Float text such as '487117.0' to the BIGINT 487117; other unreadable text gives NULL."""
-    return col(c).try_cast("double").cast("bigint")
+    """Whole numbers written as text, such as '21', '487117.0' or '4.87117e+05', as BIGINT with every
+    digit kept. Fractions, numbers out of range and other text give NULL."""
+    text = F.trim(col(c))
+    plain = F.regexp_replace(text, r"\.0*$", "").try_cast("bigint")
+    # 17 digits at most, as floats are written: exact as a decimal.
+    scaled = text.try_cast("decimal(38,18)")
+    return F.when(text.rlike(r"^[+-]?[0-9]+(\.0*)?$"), plain).when(
+        text.rlike(r"^[+-]?[0-9](\.[0-9]{1,16})?[eE][+]?[0-9]+$") & (scaled == F.floor(scaled)), scaled.try_cast("bigint")
+    )
 
 
 def nan_to_null(df: DataFrame) -> DataFrame:

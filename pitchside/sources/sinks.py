@@ -167,10 +167,13 @@ def _plain(value):
 
 def conform(df: DataFrame, schema) -> DataFrame:
     """Bind ``df`` to ``schema`` by column name: declared columns in declared order and types.
-    Text read as an integer goes through double first, so '487117.0' is 487117."""
+    Text becomes whole numbers digit by digit ('487117.0' is 487117); text that is no whole number
+    stops the job instead of turning into NULL."""
     from pyspark.sql import functions as F
     from pyspark.sql import types as T
 
+    from pitchside.functions.numbers import integer_part
+
     missing = [f.name for f in schema.fields if f.name not in df.columns]
     if missing:
         raise ValueError(f"columns missing for the table definition: {missing}")
@@ -179,7 +182,9 @@ def conform(df: DataFrame, schema) -> DataFrame:
         c = F.col(f.name)
         source = df.schema[f.name].dataType
         if isinstance(source, T.StringType) and isinstance(f.dataType, T.IntegralType):
-            c = c.try_cast("double").cast(f.dataType)
+            number = integer_part(c).try_cast(f.dataType)
+            unreadable = F.raise_error(F.concat(F.lit(f"no number for {f.name}: "), c))
+            c = F.when(number.isNull() & c.isNotNull(), unreadable).otherwise(number)
         elif source != f.dataType:
             c = c.cast(f.dataType)
         cols.append(c.alias(f.name))

@@ -81,6 +81,18 @@ def test_number_helpers(spark):
     assert [tuple(r) for r in got] == [(487117, 5.5, None), (None, None, 1.5)]
 
 
+def test_whole_numbers_keep_every_digit(spark):
+    from pitchside.functions.numbers import integer_part
+
+    texts = {
+        "9007199254740993.0": 9007199254740993, "-9223372036854775808": -(2**63), "9223372036854775808": None, " 21 ": 21, "7.": 7,
+        "4.87117e+05": 487117, "1.2345678901234567e+18": 1234567890123456700, "1.5e0": None, "2e30": None, "21.5": None, "1e-3": None,
+        "": None, "NaN": None, "0x10": None, "1,000": None, None: None,
+    }
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select("t", integer_part("t").alias("n"))
+    assert {r.t: r.n for r in df.collect()} == texts
+
+
 def test_conform_binds_by_name_and_casts(spark):
     import pytest
     from pyspark.sql import types as T
@@ -92,3 +104,5 @@ def test_conform_binds_by_name_and_casts(spark):
     assert [tuple(r) for r in conform(df, schema).collect()] == [(2, 487117)]
     with pytest.raises(ValueError):
         conform(df, T.StructType([T.StructField("absent", T.LongType())]))
+    with pytest.raises(Exception, match="no number for extra: x"):
+        conform(df, T.StructType([T.StructField("extra", T.LongType())])).collect()
