@@ -64,21 +64,19 @@ def first_seen(df: DataFrame, key: str, order_col: str) -> DataFrame:
 SMALL_KEYS = 100_000
 
 
+def number_keys(keys: DataFrame, name: str, order_by) -> DataFrame:
+    """Number the rows of a key table 1..k by ``order_by``. Tables checked to hold at most
+    ``SMALL_KEYS`` rows are numbered by a window in one task and can be broadcast; larger ones use
+    the partitioned numbering."""
+    if keys.limit(SMALL_KEYS + 1).count() <= SMALL_KEYS:
+        return F.broadcast(keys.withColumn(name, F.row_number().over(Window.orderBy(*_order_cols(order_by))).cast("bigint")))
+    return row_ids(keys, name, order_by)
+
+
 def surrogate_key(df: DataFrame, key: str, name: str, order_col: str) -> DataFrame:
     """Number the distinct values of ``key`` 1..k by first appearance in ``order_col`` and
-    attach the number to every row (NULL keys share one number, joined null-safely).
-
-    The distinct values are few for clubs and fixtures: once their count is checked to be at
-    most ``SMALL_KEYS`` they are numbered by a window in one task and broadcast back; larger
-    key tables use the partitioned numbering."""
-    seen = first_seen(df, key, order_col)
-    if seen.limit(SMALL_KEYS + 1).count() <= SMALL_KEYS:
-        keys = F.broadcast(
-            seen.withColumn(name, F.row_number().over(Window.orderBy("_first")).cast("bigint")).drop("_first")
-        )
-    else:
-        keys = row_ids(seen, name, ["_first"]).drop("_first")
-    keyed = keys.withColumnRenamed(key, "_k")
+    attach the number to every row (NULL keys share one number, joined null-safely)."""
+    keyed = number_keys(first_seen(df, key, order_col), name, ["_first"]).drop("_first").withColumnRenamed(key, "_k")
     return df.join(keyed, df[key].eqNullSafe(keyed["_k"]), "left").drop("_k")
 
 

@@ -23,11 +23,13 @@ INPUTS = (
     "web_pages", "club_names", "gameweeks", "manual_overrides", "fantasy_elements", "point_predictions", "calendar_days",
 )
 
-TABLES = (
-    "team_urls", "player_urls", "historical_injuries", "store_clean_historical_injuries",
-    "stage_clean_historical_injuries", "store_player_bios", "store_historical_injuries",
-    "dim_players", "dim_teams", "dim_fixtures", "fct_performance",
-)
+# Tables that each stage publishes, in order; those of the harvest have markers of their own.
+STAGES = {
+    "harvest": ("team_urls", "player_urls", "historical_injuries"),
+    "clean": ("store_clean_historical_injuries",),
+    "match_and_score": ("stage_clean_historical_injuries", "store_player_bios", "store_historical_injuries"),
+    "star_schema": ("dim_players", "dim_teams", "dim_fixtures", "fct_performance"),
+}
 
 
 def daily_refresh_job(spark: SparkSession, root: str, warehouse: str, run_ts=RUN_TS, as_of=AS_OF) -> DataFrame:
@@ -36,9 +38,7 @@ def daily_refresh_job(spark: SparkSession, root: str, warehouse: str, run_ts=RUN
     log = StageLog(spark, warehouse, harvest.run_key("daily", run_ts, inputs))
 
     def stage(name, work):
-        if not log.done(name):
-            work()
-            log.mark(name)
+        log.run(name, STAGES[name], work)
 
     stage("harvest", lambda: harvest.harvest_job(
         spark, read_table(spark, root, "web_pages"), warehouse, run_ts, source=inputs))
@@ -54,7 +54,7 @@ def daily_refresh_job(spark: SparkSession, root: str, warehouse: str, run_ts=RUN
         sinks.read_stored(spark, warehouse, "store_player_bios"),
         read_table(spark, root, "fantasy_elements"), read_table(spark, root, "point_predictions"),
         read_table(spark, root, "calendar_days"), warehouse))
-    counts = [(t, sinks.read_stored(spark, warehouse, t).count()) for t in TABLES]
+    counts = [(t, sinks.read_stored(spark, warehouse, t).count()) for tables in STAGES.values() for t in tables]
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 

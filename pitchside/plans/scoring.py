@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside.config import BIO_COLUMNS, INJURY_COLUMNS
+from pitchside.operators.checks import key_violations
 from pitchside.operators.ids import row_ids
 from pitchside.operators.match import Pass, cascade_match, cascade_tagged
 from pitchside.operators.overrides import apply_rules
@@ -196,22 +197,19 @@ def unique_codes(bios: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def match_and_score_job(spark: SparkSession, clean: DataFrame, roster: DataFrame, rules: DataFrame, warehouse: str) -> DataFrame:
     """Match once into the staging table, then score biographies and build the closed-injury
-    history from it; biographies with repeated codes go to quarantine."""
-    matched = sinks.publish(spark, assign_codes(clean, roster, rules), warehouse, "stage_clean_historical_injuries")
-    bios = risk_frame(rate_frame(career_frame(matched)), rules)
-    good, bad = unique_codes(bios)
-    history = history_frame(matched)
-    out = sinks.publish_many(
-        spark,
-        {"store_player_bios": good, "store_player_bios_quarantine": bad, "store_historical_injuries": history},
-        warehouse,
-    )
-    counts = [
-        ("stage_clean_historical_injuries", matched.count()),
-        ("store_player_bios", out["store_player_bios"].count()),
-        ("store_historical_injuries", out["store_historical_injuries"].count()),
-    ]
-    return spark.createDataFrame(counts, "table_name string, rows bigint")
+    history from it; biographies with repeated codes go to quarantine. The tables are replaced
+    together, once the history's ids are known to be a key."""
+    load = sinks.Load(spark, warehouse)
+    matched = load.stage("stage_clean_historical_injuries", assign_codes(clean, roster, rules))
+    good, bad = unique_codes(risk_frame(rate_frame(career_frame(matched)), rules))
+    load.stage("store_player_bios", good)
+    load.stage("store_player_bios_quarantine", bad)
+    history = load.stage("store_historical_injuries", history_frame(matched))
+    if not key_violations(history, "injury_id").isEmpty():
+        raise ValueError("injury_id is not a key of store_historical_injuries; no table was replaced")
+    tables = load.publish()
+    counted = ("stage_clean_historical_injuries", "store_player_bios", "store_historical_injuries")
+    return spark.createDataFrame([(name, tables[name].count()) for name in counted], "table_name string, rows bigint")
 
 
 def match_and_score(spark: SparkSession, root: str) -> DataFrame:

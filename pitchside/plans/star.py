@@ -14,7 +14,7 @@ from pitchside.config import MEASURES
 from pitchside.functions.numbers import price
 from pitchside.functions.text import full_name, split_fixture
 from pitchside.operators.checks import key_violations, orphans
-from pitchside.operators.ids import first_per_key, row_ids, surrogate_key
+from pitchside.operators.ids import first_per_key, number_keys, row_ids, surrogate_key
 from pitchside.plans import scoring
 from pitchside.sources import sinks
 from pitchside.sources.tables import read_table
@@ -31,6 +31,15 @@ def performance_order():
     return [F.col("kickoff_time").asc_nulls_last(), "id", "round", "fixture", "ingested_at"]
 
 
+def first_rows(gameweeks: DataFrame, key: str, name: str, cols) -> DataFrame:
+    """One row per value of ``key``, numbered 1..k by first appearance in the feed, with ``cols`` of its
+    first row. Only these and the columns of the order are read, and no feed row is shuffled whole."""
+    place = F.struct(F.col("kickoff_time").isNull(), *[F.col(c) for c in ("kickoff_time", "id", "round", "fixture", "ingested_at")])
+    first = gameweeks.groupBy(key).agg(F.min(F.struct(place.alias("place"), *cols)).alias("_first"))
+    numbered = number_keys(first.withColumn("_place", F.col("_first.place")), name, ["_place"])
+    return numbered.select(name, key, "_first.*").drop("place")
+
+
 def keyed_frame(gameweeks: DataFrame) -> DataFrame:
     """Every feed row with its surrogate keys: all that teams, fixtures and facts need."""
     keyed = row_ids(gameweeks, "performance_id", performance_order())
@@ -127,12 +136,14 @@ def dim_players(spark: SparkSession, root: str) -> DataFrame:
 
 def dim_teams(spark: SparkSession, root: str) -> DataFrame:
     """Team dimension."""
-    return teams_frame(keyed_frame(read_table(spark, root, "gameweeks")))
+    return first_rows(read_table(spark, root, "gameweeks"), "team", "team_id", [])
 
 
 def dim_fixtures(spark: SparkSession, root: str) -> DataFrame:
     """Fixture dimension."""
-    return fixtures_frame(keyed_frame(read_table(spark, root, "gameweeks")))
+    home, away = split_fixture("fixture")
+    cols = [home.alias("home_team"), away.alias("away_team"), "team_h_score", "team_a_score", "round"]
+    return first_rows(read_table(spark, root, "gameweeks"), "fixture", "fixture_id", cols).drop("fixture")
 
 
 def fct_performance(spark: SparkSession, root: str) -> DataFrame:
@@ -210,23 +221,20 @@ def star_key_violations(spark: SparkSession, root: str) -> DataFrame:
 
 def load_star_job(spark: SparkSession, gameweeks: DataFrame, bios: DataFrame, elements: DataFrame,
                   predictions: DataFrame, calendar: DataFrame, warehouse: str) -> DataFrame:
-    """Build the wide frame once, then dimensions and facts beside the current tables. They
-    replace those together, after the checks: keys of the dimensions must be unique, and facts
-    whose foreign keys do not all resolve are quarantined in fct_rejected."""
+    """Build the wide frame once, then dimensions and facts beside the current tables, which they
+    replace after the checks. Players listed under several positions or names keep all their rows and
+    are reported in star_key_violations; repeated team or fixture ids stop the load. Facts whose foreign
+    keys do not all resolve are quarantined in fct_rejected."""
     wide_path = sinks.stage(wide_frame(gameweeks, bios, elements), warehouse, "performance_wide")
     wide = spark.read.parquet(wide_path)
-    staged = {}
-
-    def staging(name: str, df: DataFrame) -> DataFrame:
-        staged[name] = sinks.stage(sinks.reloaded(spark, df, warehouse, name), warehouse, name)
-        return spark.read.parquet(staged[name])
-
-    players = staging("dim_players", players_frame(wide, predictions))
-    teams = staging("dim_teams", teams_frame(wide))
-    fixtures = staging("dim_fixtures", fixtures_frame(wide))
-    for df, key in ((players, "player_id"), (teams, "team_id"), (fixtures, "fixture_id")):
-        if not df.groupBy(key).count().where((F.col("count") > 1) | F.col(key).isNull()).isEmpty():
-            raise ValueError(f"{key} is not a key of its dimension; no table was replaced")
+    load = sinks.Load(spark, warehouse)
+    players = load.stage("dim_players", players_frame(wide, predictions))
+    teams = load.stage("dim_teams", teams_frame(wide))
+    fixtures = load.stage("dim_fixtures", fixtures_frame(wide))
+    dimensions = [("dim_players", players, "player_id"), ("dim_teams", teams, "team_id"), ("dim_fixtures", fixtures, "fixture_id")]
+    violations = load.stage("star_key_violations", key_report(dimensions))
+    if not violations.where("table_name != 'dim_players'").isEmpty():
+        raise ValueError("team_id or fixture_id is not a key of its dimension; no table was replaced")
     fks = _foreign_keys(calendar.select("date_actual"), players, teams, fixtures)
     checked, ok_flag = fact_frame(wide), F.lit(True)
     for i, (fk, dim, pk) in enumerate(fks):
@@ -237,13 +245,13 @@ def load_star_job(spark: SparkSession, gameweeks: DataFrame, bios: DataFrame, el
         checked.withColumn("_ok", ok_flag).drop(*[f"_pk{i}" for i in range(len(fks))]), warehouse, "fct_checked"
     )
     checked = spark.read.parquet(checked_path)
-    staging("fct_performance", checked.where("_ok").drop("_ok"))
-    staging("fct_rejected", checked.where(~F.col("_ok")).drop("_ok"))
-    tables = {name: sinks.publish(spark, None, warehouse, name, staged=path) for name, path in staged.items()}
+    load.stage("fct_performance", checked.where("_ok").drop("_ok"))
+    load.stage("fct_rejected", checked.where(~F.col("_ok")).drop("_ok"))
+    tables = load.publish()
     sinks.remove_own(spark, checked_path)
     sinks.remove_own(spark, wide_path)
-    counts = [(n, df.count()) for n, df in tables.items()]
-    return spark.createDataFrame(counts, "table_name string, rows bigint")
+    counted = ("dim_players", "dim_teams", "dim_fixtures", "fct_performance", "fct_rejected")
+    return spark.createDataFrame([(n, tables[n].count()) for n in counted], "table_name string, rows bigint")
 
 
 def load_star_schema(spark: SparkSession, root: str) -> DataFrame:

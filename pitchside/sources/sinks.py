@@ -81,21 +81,47 @@ def table_exists(spark: SparkSession, root: str, name: str) -> bool:
 def _manifest(spark: SparkSession, root: str, name: str) -> dict:
     """What the current version consists of: folders, each with the partitions that it provides."""
     newest = [v for v in _versions(spark, root, name) if v.isdigit()][-1]
-    return json.loads(spark.read.text(f"{root}/{name}/_versions/{newest}", wholetext=True).first()[0])
+    return json.loads(read_text(spark, f"{root}/{name}/_versions/{newest}"))
 
 
 def _commit(spark: SparkSession, root: str, name: str, manifest: dict) -> None:
     """Make ``manifest`` the current version. Renaming to a new name is atomic; if another
     writer was faster, the rename fails and so does the job."""
     numbers = [int(v) for v in _versions(spark, root, name) if v.isdigit()]
-    folder = f"{root}/{name}/_versions"
+    if not write_text(spark, f"{root}/{name}/_versions", f"{max(numbers, default=0) + 1:012d}", json.dumps(manifest)):
+        raise RuntimeError(f"table {name} was replaced by another job")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small text file."""
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, folder: str, name: str, text: str) -> bool:
+    """Write a small file that appears whole or not at all; False if ``name`` exists already."""
     fs, draft = _fs(spark, f"{folder}/draft-{uuid.uuid4().hex}")
     out = fs.create(draft, False)
-    out.write(bytearray(json.dumps(manifest).encode()))
+    out.write(bytearray(text.encode()))
     out.close()
-    _, final = _fs(spark, f"{folder}/{max(numbers, default=0) + 1:012d}")
-    if fs.exists(final) or not fs.rename(draft, final):
-        raise RuntimeError(f"table {name} was replaced by another job")
+    _, final = _fs(spark, f"{folder}/{name}")
+    return not fs.exists(final) and fs.rename(draft, final)
+
+
+def current_versions(spark: SparkSession, root: str, names) -> dict[str, dict]:
+    """What the current version of each of the tables ``names`` consists of, for ``restore``."""
+    return {name: _manifest(spark, root, name) for name in names}
+
+
+def restore(spark: SparkSession, root: str, versions: dict[str, dict]) -> None:
+    """Make earlier versions of tables the current ones again, where others have replaced them."""
+    for name, manifest in versions.items():
+        if _manifest(spark, root, name) != manifest:
+            _commit(spark, root, name, manifest)
 
 
 def read_stored(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -197,11 +223,29 @@ def reloaded(spark: SparkSession, df: DataFrame, root: str, name: str) -> DataFr
     return conform(df, read_stored(spark, root, name).schema) if table_exists(spark, root, name) else df
 
 
+class Load:
+    """Tables that replace the current ones together, after all were written and checked."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root, self.staged = spark, root, {}
+
+    def stage(self, name: str, df: DataFrame) -> DataFrame:
+        """Write the new rows of table ``name`` beside the current ones and return them."""
+        self.staged[name] = stage(reloaded(self.spark, df, self.root, name), self.root, name)
+        return self.spark.read.parquet(self.staged[name])
+
+    def publish(self) -> dict[str, DataFrame]:
+        """Make all staged rows current."""
+        return {name: publish(self.spark, None, self.root, name, staged=path) for name, path in self.staged.items()}
+
+
 def publish_many(spark: SparkSession, frames: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
     """Stage every table, then publish them all: no table changes unless all were computed.
     Tables that exist already keep their definition."""
-    staged = {name: stage(reloaded(spark, df, root, name), root, name) for name, df in frames.items()}
-    return {name: publish(spark, None, root, name, staged=path) for name, path in staged.items()}
+    load = Load(spark, root)
+    for name, df in frames.items():
+        load.stage(name, df)
+    return load.publish()
 
 
 def publish_csvs(spark: SparkSession, frames: dict[str, DataFrame], root: str) -> dict[str, str]:

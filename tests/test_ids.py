@@ -1,6 +1,8 @@
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from pitchside.operators import ids
 from pitchside.operators.ids import first_per_key, row_ids, surrogate_key
 
 
@@ -20,7 +22,9 @@ def test_grouped_row_ids_match_row_number(spark):
     assert want.where("rn != rn2").count() == 0
 
 
-def test_star_keys_first_seen(spark):
+@pytest.mark.parametrize("small_keys", [ids.SMALL_KEYS, 1])
+def test_star_keys_first_seen(spark, monkeypatch, small_keys):
+    monkeypatch.setattr(ids, "SMALL_KEYS", small_keys)
     rows = spark.createDataFrame([(1, "Spurs", "Spurs-Leeds", 2), (2, "Arsenal", "Arsenal-Fulham", 1),
                                   (3, "Leeds", "Spurs-Leeds", 9)], "performance_id long, team string, fixture string, h int")
     keyed = surrogate_key(surrogate_key(rows, "team", "team_id", "performance_id"), "fixture", "fixture_id", "performance_id")

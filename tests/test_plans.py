@@ -44,6 +44,12 @@ def test_form_reads_only_its_columns(spark, sf01):
     assert "total_points" in text and "web_name" not in text and "expected_goals" not in text
 
 
+@pytest.mark.parametrize("fn", [star.dim_teams, star.dim_fixtures])
+def test_small_dimensions_read_few_columns(spark, sf01, fn):
+    text = plan_text(fn(spark, sf01))
+    assert "ingested_at" in text and "total_points" not in text and "first_name" not in text
+
+
 def test_team_keys_need_only_the_feed(spark, sf01, tmp_path):
     (tmp_path / "gameweeks.parquet").symlink_to(f"{sf01}/gameweeks.parquet")
     teams = spark.read.parquet(f"{sf01}/gameweeks.parquet").select("team").distinct().count()
