@@ -36,7 +36,7 @@ def injuries_by_club_season(spark: SparkSession, root: str) -> DataFrame:
     """Injuries, injured players and days lost per club and season."""
     h = _history(spark, root).withColumn("season", D.full_season("season"))
     h = lookup(h, read_table(spark, root, "club_names"), "current_club", "long_name", "short_name", "club")
-    h = h.where(F.col("club").isNotNull() & F.col("season").isNotNull() & (F.col("injury") != "NA"))
+    h = h.where(F.col("club").isNotNull() & F.col("season").isNotNull() & ~F.col("injury").eqNullSafe("NA"))
     return h.groupBy("club", "season").agg(
         F.count(F.lit(1)).alias("injuries"),
         F.count_distinct("transfermarkt_id").alias("players"),
@@ -47,7 +47,7 @@ def injuries_by_club_season(spark: SparkSession, root: str) -> DataFrame:
 def injury_type_summary(spark: SparkSession, root: str) -> DataFrame:
     """Count, players and day statistics per injury text over finished injuries."""
     h = _history(spark, root).withColumn("d", X.days_count("days"))
-    h = h.where((F.col("injury") != "NA") & D.parse_site_date("date_until").isNotNull() & F.col("d").isNotNull())
+    h = h.where(~F.col("injury").eqNullSafe("NA") & D.parse_site_date("date_until").isNotNull() & F.col("d").isNotNull())
     return h.groupBy("injury").agg(
         F.count(F.lit(1)).alias("injuries"),
         F.count_distinct("transfermarkt_id").alias("players"),
@@ -59,7 +59,7 @@ def injury_type_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def _starts(spark, root):
     h = _history(spark, root).withColumn("start", D.parse_site_date("date_from"))
-    return h.where((F.col("injury") != "NA") & F.col("start").isNotNull())
+    return h.where(~F.col("injury").eqNullSafe("NA") & F.col("start").isNotNull())
 
 
 def reinjury_within_window(spark: SparkSession, root: str, window_days: int = 365) -> DataFrame:
@@ -255,7 +255,7 @@ def risk_adjusted_value(spark: SparkSession, root: str) -> DataFrame:
 def currently_injured_players(spark: SparkSession, root: str) -> DataFrame:
     """Codes with an injury that its latest scrape shows open ('-'): how many, and since when.
     An injury that a later scrape closed no longer counts."""
-    still_open = _history(spark, root).where(F.col("date_until") == "-").select("injury_id")
+    still_open = _history(spark, root).where(F.col("date_until") == "-").dropna(subset=list(I.HISTORY_KEY)).select("injury_id")
     matched = S.assign_player_codes(spark, root).select("raw_injury_id", "code", "date_from")
     known = matched.join(still_open, F.col("raw_injury_id") == F.col("injury_id")).where(F.col("code").isNotNull())
     return known.groupBy("code").agg(
@@ -356,20 +356,20 @@ WITH m AS (
 )
 SELECT club, season, count(*) AS injuries, count(DISTINCT transfermarkt_id) AS players,
        CAST(sum(COALESCE({_DAYS_SQL.format(x="days")}, 0)) AS BIGINT) AS days
-FROM m WHERE club IS NOT NULL AND season IS NOT NULL AND injury <> 'NA' GROUP BY club, season
+FROM m WHERE club IS NOT NULL AND season IS NOT NULL AND injury IS DISTINCT FROM 'NA' GROUP BY club, season
 """
 
 INJURY_TYPE_SUMMARY_SQL = f"""
 WITH h AS (SELECT *, {_DAYS_SQL.format(x="days")} AS d FROM ({I.UPSERT_INJURY_HISTORY_SQL}))
 SELECT injury, count(*) AS injuries, count(DISTINCT transfermarkt_id) AS players, avg(d) AS mean_days,
        median(d) AS median_days, max(d) AS max_days
-FROM h WHERE injury <> 'NA' AND {I._site_date_sql("date_until")} IS NOT NULL AND d IS NOT NULL
+FROM h WHERE injury IS DISTINCT FROM 'NA' AND {I._site_date_sql("date_until")} IS NOT NULL AND d IS NOT NULL
 GROUP BY injury
 """
 
 _STARTS_SQL = f"""
 (SELECT transfermarkt_id, injury, {I._site_date_sql("date_from")} AS start FROM ({I.UPSERT_INJURY_HISTORY_SQL})
- WHERE injury <> 'NA' AND {I._site_date_sql("date_from")} IS NOT NULL)
+ WHERE injury IS DISTINCT FROM 'NA' AND {I._site_date_sql("date_from")} IS NOT NULL)
 """
 
 REINJURY_WITHIN_WINDOW_SQL = f"""
@@ -423,7 +423,9 @@ FROM ({star.DIM_PLAYERS_SQL}) WHERE predicted_points IS NOT NULL AND current_val
 CURRENTLY_INJURED_PLAYERS_SQL = f"""
 SELECT a.code, count(DISTINCT h.injury_id) AS open_injuries, min(a.date_from) AS injured_since
 FROM ({I.UPSERT_INJURY_HISTORY_SQL}) h JOIN ({S.ASSIGN_PLAYER_CODES_SQL}) a ON a.raw_injury_id = h.injury_id
-WHERE h.date_until = '-' AND a.code IS NOT NULL GROUP BY a.code
+WHERE h.date_until = '-' AND a.code IS NOT NULL AND h.transfermarkt_id IS NOT NULL AND h.season IS NOT NULL
+  AND h.injury IS NOT NULL AND h.date_from IS NOT NULL
+GROUP BY a.code
 """
 
 PLAYER_DASHBOARD_SQL = f"""

@@ -174,10 +174,11 @@ HISTORY_COLUMNS = HISTORY_KEY + (
 
 
 def history_batch(raw: DataFrame) -> DataFrame:
-    """Raw rows that carry a full injury key, in the columns of the injury history."""
+    """Raw rows with no 'NA' in their injury key, in the columns of the injury history. NULL is a
+    key value of its own: unlike 'NA', it doesn't say that there is no injury."""
     keyed = raw
     for k in HISTORY_KEY:
-        keyed = keyed.where(F.col(k) != "NA")
+        keyed = keyed.where(~F.col(k).eqNullSafe("NA"))
     return keyed.select(*HISTORY_COLUMNS)
 
 
@@ -381,7 +382,8 @@ UPSERT_INJURY_HISTORY_SQL = """
 SELECT transfermarkt_id, season, injury, date_from, date_until, days, games_missed, player,
        current_club, injury_id, upload_time
 FROM historical_injuries
-WHERE transfermarkt_id <> 'NA' AND season <> 'NA' AND injury <> 'NA' AND date_from <> 'NA'
+WHERE transfermarkt_id IS DISTINCT FROM 'NA' AND season IS DISTINCT FROM 'NA'
+  AND injury IS DISTINCT FROM 'NA' AND date_from IS DISTINCT FROM 'NA'
 QUALIFY row_number() OVER (PARTITION BY transfermarkt_id, season, injury, date_from
                            ORDER BY upload_time DESC, injury_id DESC) = 1
 """
