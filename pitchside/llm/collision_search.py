@@ -4,7 +4,8 @@ Each random projection keeps its vectors as one sorted array. A query opens a wi
 own projected value in every array; a vector inside the window collides with it there. Vectors
 that collide in more than a set share of the projections are candidates, and their exact inner
 products decide. While there are too few candidates all windows widen by a factor (virtual
-rehashing), which only reads the newly covered ends of the sorted arrays.
+rehashing). Windows are held as bit sets over a block's vectors, so collisions are counted for 64 vectors
+at a time.
 
 The largest inner product is a nearest-neighbour search once every vector is given one more
 component that brings it to the longest length (Bachrach et al., 2014). A long way up makes near
@@ -38,6 +39,10 @@ THRESHOLD = 0.75
 # candidates.
 WIDEN = 1.2
 LEAST_VERIFIED, VERIFIED = 400, 0.12
+# Windows start and end at one of so many places of a sorted array.
+PIECES = 256
+# Queries whose windows are widened side by side.
+TOGETHER = 64
 NEAREST = 20
 
 
@@ -81,6 +86,75 @@ def _matrix(raw: bytes, size: int) -> np.ndarray:
     return np.frombuffer(raw, np.float64).reshape(-1, size)
 
 
+def _at_least(sets, least: int) -> np.ndarray:
+    """Bits that are set in ``least`` or more of the bit sets. Counts are kept as one bit set per binary
+    digit: three sets of one digit add up to a set of that digit and one of the next."""
+    digits: list[list[np.ndarray]] = [[]]
+
+    def add(bits: np.ndarray, at: int) -> None:
+        if at == len(digits):
+            digits.append([])
+        digits[at].append(bits)
+        if len(digits[at]) == 3:
+            a, b, c = digits[at]
+            either = a ^ b
+            digits[at] = [either ^ c]
+            add((a & b) | (either & c), at + 1)
+
+    for bits in sets:
+        add(bits, 0)
+    at = 0
+    while at < len(digits):
+        if len(digits[at]) == 2:
+            a, b = digits[at]
+            digits[at] = [a ^ b]
+            add(a & b, at + 1)
+        at += 1
+    more, equal = np.zeros_like(digits[0][0]), ~np.zeros_like(digits[0][0])
+    for at in reversed(range(max(len(digits), least.bit_length()))):
+        digit = digits[at][0] if at < len(digits) else np.zeros_like(more)
+        if least >> at & 1:
+            equal &= digit
+        else:
+            more |= equal & digit
+            equal &= ~digit
+    return more | equal
+
+
+def candidates(projected: np.ndarray, centres: np.ndarray, half: float, wanted: int):
+    """Per query, places of the vectors whose projections collide with its own often enough.
+    ``projected`` has a column per projection, ``centres`` those of the queries; ``half`` is half the width
+    of the first windows."""
+    n, projections = projected.shape
+    least = math.ceil(THRESHOLD * projections)
+    arrays = np.sort(projected, axis=0).T.copy()
+    # A window is a run of small pieces of its array. The vectors in it are those before its end less
+    # those before its start, and sets of vectors before each piece are stored as bits.
+    piece = -(-n // PIECES)
+    rank = np.empty((n, projections), np.int64)
+    np.put_along_axis(rank, np.argsort(projected, axis=0, kind="stable"), np.arange(n)[:, None], axis=0)
+    before = np.zeros((projections, PIECES + 1, -(-n // 64) * 8), np.uint8)
+    for p in range(projections):
+        before[p, :, : -(-n // 8)] = np.packbits(rank[:, p] // piece < np.arange(PIECES + 1)[:, None], axis=1, bitorder="little")
+    before = before.view(np.uint64)
+    for first in range(0, len(centres), TOGETHER):
+        waiting = np.arange(first, min(first + TOGETHER, len(centres)))
+        found, width, least_width = {}, half, math.inf
+        while len(waiting):
+            starts, ends = (
+                np.stack([np.searchsorted(x, c + at, side) for x, c in zip(arrays, centres[waiting].T)]) for at, side in ((-width, "left"), (width, "right"))
+            )
+            inside = _at_least((b[-(-high // piece)] ^ b[low // piece] for b, low, high in zip(before, starts, ends)), least)
+            done = (np.bitwise_count(inside).sum(axis=1) >= wanted) | ((ends - starts).min(axis=0) == n)
+            found |= zip(waiting[done].tolist(), inside[done])
+            least_width = min(least_width, width) if done.any() else least_width
+            waiting, width = waiting[~done], width * WIDEN
+        # The next queries need about the same width: start one step below the least.
+        half = max(half, least_width / WIDEN)
+        for q in sorted(found):
+            yield np.flatnonzero(np.unpackbits(found[q].view(np.uint8), bitorder="little", count=n))
+
+
 def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, nearest: int):
     """(query, ids, inner products) of the nearest candidates of each query in one block."""
     n, size = vectors.shape
@@ -90,26 +164,13 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
     missing = np.sqrt(longest**2 - np.minimum(squares, longest**2))
     projected = vectors @ directions[:-1] + missing[:, None] * directions[-1]
     scaled = queries * (longest / np.sqrt((queries**2).sum(1)))[:, None]
-    centres = scaled @ directions[:-1]
-    order = np.argsort(projected, axis=0, kind="stable").T.astype(np.int32)
-    arrays = np.take_along_axis(projected.T, order, axis=1)
     wanted = min(n, nearest + 1 + max(LEAST_VERIFIED, int(VERIFIED * n)))
-    for q, (query_id, query) in enumerate(zip(query_ids, queries)):
-        half = 0.5 * longest
-        found = np.arange(n)
-        collisions = np.zeros(n, np.int64)
-        low = high = np.array([np.searchsorted(a, c) for a, c in zip(arrays, centres[q])])
-        while wanted < n:
-            wider_low = np.array([np.searchsorted(a, c - half) for a, c in zip(arrays, centres[q])])
-            wider_high = np.array([np.searchsorted(a, c + half, side="right") for a, c in zip(arrays, centres[q])])
-            ends = [order[p, a:b] for p in range(PROJECTIONS) for a, b in ((wider_low[p], low[p]), (high[p], wider_high[p]))]
-            collisions += np.bincount(np.concatenate(ends), minlength=n)
-            low, high = wider_low, wider_high
-            found = np.flatnonzero(collisions >= THRESHOLD * PROJECTIONS)
-            if len(found) >= wanted or (high - low).min() == n:
-                break
-            half *= WIDEN
+    for query_id, query, found in zip(query_ids, queries, candidates(projected, scaled @ directions[:-1], 0.5 * longest, wanted)):
         found = found[ids[found] != query_id]
+        if len(found) > nearest:
+            # A quick product leaves out those that are behind by more than it can err.
+            quick = vectors[found] @ query
+            found = found[quick >= np.partition(quick, -nearest)[-nearest] - 1e-9 * longest * np.linalg.norm(query)]
         # Summed row by row, so equal vectors get equal products.
         products = (vectors[found] * query).sum(1)
         best = np.lexsort((ids[found], -products))[:nearest]
