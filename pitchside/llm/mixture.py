@@ -51,23 +51,31 @@ def _shares(siblings: DataFrame, parent: list[str]) -> DataFrame:
     )
 
 
+def _weight(level: str, weights: dict[str, dict[str, float]]) -> Column:
+    weight = F.lit(1.0)
+    for name, value in weights.get(level, {}).items():
+        weight = F.when(F.col(level).cast("string") == name, F.lit(float(value))).otherwise(weight)
+    return weight
+
+
 def budget_leaves(leaves: DataFrame, levels: list[str], weights: dict[str, dict[str, float]], budget: float, epochs: int) -> DataFrame:
     """Token ``share`` of each leaf: ``leaves`` has one row for each value of ``levels`` and its
-    ``tokens``. ``weights[level][name]`` defaults to 1 for names not listed; 0 excludes a node."""
-    nodes = leaves.withColumn("share", F.lit(None).cast("double"))
+    ``tokens``. ``weights[level][name]`` defaults to 1 for names not listed; 0 excludes a node, whose
+    leaves then supply nothing to any of its ancestors."""
+    excluded = F.lit(False)
+    for level in levels:
+        excluded = excluded | (_weight(level, weights) <= 0)
+    supply = F.when(excluded, F.lit(0)).otherwise(F.col("tokens") * epochs)
+    nodes = leaves.withColumns({"supply": supply, "share": F.lit(None).cast("double")})
     for i, level in enumerate(levels):
         parent, path = levels[:i], levels[: i + 1]
-        named = F.col(level).cast("string")
-        weight = F.lit(1.0)
-        for name, value in weights.get(level, {}).items():
-            weight = F.when(named == name, F.lit(float(value))).otherwise(weight)
-        siblings = nodes.groupBy(*path).agg((F.sum("tokens") * epochs).alias("capacity"), F.first("share").alias("budget"))
-        siblings = siblings.withColumns({"weight": weight, "name": named, "budget": F.coalesce("budget", F.lit(float(budget)))})
+        siblings = nodes.groupBy(*path).agg(F.sum("supply").alias("capacity"), F.first("share").alias("budget"))
+        siblings = siblings.withColumns({"weight": _weight(level, weights), "name": F.col(level).cast("string"), "budget": F.coalesce("budget", F.lit(float(budget)))})
         shared = _shares(siblings, parent).select(*[F.col(c).alias(f"n_{c}") for c in path], F.col("share").alias("n_share"))
         nodes = nodes.join(shared, _equal(nodes, shared, path)).withColumn("share", F.col("n_share")).drop(
             "n_share", *[f"n_{c}" for c in path]
         )
-    return nodes
+    return nodes.drop("supply")
 
 
 def mix_sources(
@@ -85,10 +93,13 @@ def mix_sources(
     A row appears once for each epoch in which it is used, at most ``epochs`` times. In the last
     epoch of a leaf a row is taken while the words before it fall short of the leaf's share.
     Rows equal in ``identity`` have one place in the order and are taken together. Null level
-    values form nodes of their own. Rows without words are taken like others and add nothing."""
+    values form nodes of their own. Rows without words are taken like others and add nothing. All other
+    columns stay, whatever their names, except one named ``epoch``."""
     key = F.xxhash64(F.lit(seed), *identity)
-    rows = df.drop("epoch").withColumns({"_key": key, "_slice": F.pmod(F.shiftright(key, 54), F.lit(SLICES))})
-    words = count_words(F.col(text))
+    # The row travels as one column, so its columns can't clash with those added here.
+    whole_row = F.struct(*[c for c in df.columns if c != "epoch"]).alias("_row")
+    rows = df.select(whole_row, *levels, key.alias("_key"), F.pmod(F.shiftright(key, 54), F.lit(SLICES)).alias("_slice"))
+    words = count_words(F.col("_row").getField(text))
     sums = rows.groupBy(*levels, "_slice").agg(F.sum(words).alias("tokens")).checkpoint()
     leaves = sums.groupBy(*levels).agg(F.sum("tokens").alias("tokens"))
     total = leaves.agg(F.sum("tokens")).first()[0] or 0
@@ -107,8 +118,8 @@ def mix_sources(
         .groupBy(*[f"n_{c}" for c in levels]).agg(F.min_by(F.struct("_slice", "_before", "rest"), "_slice").alias("_end"))
         .select(*[f"n_{c}" for c in levels], "_end._before", "_end.rest", F.col("_end._slice").alias("n__slice"))
     )
-    inside = rows.select(*levels, "_slice", "_key", text)
-    ending = inside.join(small(last), _equal(inside, last, [*levels, "_slice"])).withColumn("_words", words)
+    inside = rows.select(*levels, "_slice", "_key", words.alias("_words"))
+    ending = inside.join(small(last), _equal(inside, last, [*levels, "_slice"]))
     running = Window.partitionBy(*levels).orderBy("_key").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     tied = Window.partitionBy(*levels, "_key")
     cuts = (
@@ -125,9 +136,7 @@ def mix_sources(
     partial = (F.col("_slice") < F.col("_last")) | ((F.col("_slice") == F.col("_last")) & (F.col("_key") <= F.col("_cut")))
     times = F.col("whole") + F.coalesce(partial, F.lit(False)).cast("int")
     used = rows.join(small(plan), _equal(rows, plan, levels)).withColumn("_times", times.cast("int")).where("_times > 0")
-    return used.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("_times") - 1))).drop(
-        "_key", "_slice", "_times", "_last", "_cut", "whole", "rest", *[f"n_{c}" for c in levels]
-    )
+    return used.select("_row.*", F.explode(F.sequence(F.lit(0), F.col("_times") - 1)).alias("epoch"))
 
 
 # Words wanted from each of four domains and from English, in proportion to their siblings.

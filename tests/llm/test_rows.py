@@ -86,6 +86,17 @@ def test_shortages_go_to_siblings_before_ancestors(spark):
     assert counts.count() == 0 and again.where("domain = 'y'").count() == 0
 
 
+def test_excluded_sources_take_no_budget_and_columns_stay(spark):
+    rows = [(i, "ab"[i % 2], "xy"[i // 2 % 2], "one two", i, -i, i) for i in range(2000)]
+    df = spark.createDataFrame(rows, "doc_id long, domain string, source string, text string, whole int, rest int, n_source int")
+    mixed = mix_sources(df, ["domain", "source"], {"source": {"x": 0}}, fraction=0.5)
+    # Half of the corpus is wanted, and half of it is left out: all the others are needed.
+    assert sorted(r.doc_id for r in mixed.collect()) == [i for i in range(2000) if i // 2 % 2]
+    assert mixed.columns == [*df.columns, "epoch"] and mixed.where("whole != doc_id or rest != -doc_id or n_source != doc_id").isEmpty()
+    uneven = mix_sources(df, ["domain", "source"], {"domain": {"a": 3}, "source": {"x": 0}}, fraction=0.25)
+    assert [uneven.where(F.col("domain") == d).count() for d in "ab"] == [375, 125]
+
+
 def test_shared_turns_become_the_prompt(spark):
     # Invented chat turns.
     turns = [(1, True, 0, "user", "Hi"), (1, False, 0, "user", "Hi"), (1, False, 0, "user", "Hi"), (1, True, 1, "assistant", "Yés."), (1, False, 1, "assistant", "No"),
