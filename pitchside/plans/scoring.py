@@ -188,8 +188,8 @@ def injury_history(spark: SparkSession, root: str) -> DataFrame:
 def unique_codes(bios: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split biographies into (rows whose code occurs exactly once, rows to quarantine).
     Codes are counted with a grouped aggregate, so a code held by many rows stays cheap."""
-    counts = bios.groupBy("code").agg(F.count(F.lit(1)).alias("_n"))
-    counted = bios.join(counts, bios["code"].eqNullSafe(counts["code"]), "left").drop(counts["code"])
+    counts = bios.groupBy(F.col("code").alias("_code")).agg(F.count(F.lit(1)).alias("_n"))
+    counted = bios.join(counts, bios["code"].eqNullSafe(counts["_code"]), "left").drop("_code")
     good = counted.where(F.col("code").isNotNull() & (F.col("_n") == 1)).drop("_n")
     bad = counted.where(F.col("code").isNull() | (F.col("_n") > 1)).drop("_n")
     return good, bad
