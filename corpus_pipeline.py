@@ -17,6 +17,7 @@ from pitchside.llm.mixture import DOMAIN_WEIGHTS, mix_sources, with_domain
 from pitchside.llm.near_duplicates import near_duplicates
 from pitchside.llm.quality import THRESHOLD, fit_quality, quality_score
 from pitchside.llm.tables import read
+from pitchside.sources.sinks import path_exists, read_text, write_text
 
 # Words kept by the mixture. No document repeats, so weights are met as far as sources last.
 MIXTURE_SHARE = 0.8
@@ -63,12 +64,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, root: str) -> DataFrame:
-    """The sharded corpus. Each stage's documents are written to a new folder in the session's
-    checkpoint directory, so a lost executor never sets the job back by more than a stage."""
-    folder = f"{spark.sparkContext.getCheckpointDir()}/corpus-{uuid.uuid4().hex}"
+def run(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """The sharded corpus. Each stage's documents are written under ``folder`` before the next stage
+    reads them, so a lost executor never sets the job back by more than a stage. A run that was stopped
+    continues after its last finished stage when it is given its folder again; by default it gets a new
+    one in the session's checkpoint directory."""
+    folder = folder or f"{spark.sparkContext.getCheckpointDir()}/corpus-{uuid.uuid4().hex}"
     docs = read(spark, root, "documents")
     for i, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, root).write.parquet(f"{folder}/{i}")
-        docs = spark.read.parquet(f"{folder}/{i}")
+        done = f"{folder}/{i}.done"
+        if not path_exists(spark, done):
+            attempt = f"{i}-{uuid.uuid4().hex}"
+            stage(spark, docs, root).write.parquet(f"{folder}/{attempt}")
+            write_text(spark, folder, f"{i}.done", attempt)
+        docs = spark.read.parquet(f"{folder}/{read_text(spark, done)}")
     return docs
