@@ -12,18 +12,24 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from pitchside.llm.tables import read
 from pitchside.operators.ids import row_ids
+from pitchside.operators.rank import SMALL_VALUES, prefix_counts, small_prefix_counts
 
 BITS = 5
 SHARDS = 24
 
 
-def text_key(value: Column) -> Column:
-    """A number that sorts as the first seven bytes of a text do."""
-    head = F.hex(F.substring(F.encode(value, "UTF-8"), 1, 7))
-    return F.conv(F.rpad(head, 14, "0"), 16, 10).cast("long")
+def text_cuts(df: DataFrame, name: str, cells: int) -> list[str]:
+    """Values of a text column that divide its rows, in order of the whole texts, into ``cells`` parts as
+    even as its frequent values allow: ``cells`` values at most."""
+    counts = df.where(F.col(name).isNotNull()).groupBy(name).agg(F.count("*").alias("_n")).checkpoint()
+    few = counts.limit(SMALL_VALUES + 1).count() <= SMALL_VALUES
+    summed = (small_prefix_counts if few else prefix_counts)(counts, name, "_n")
+    reached = F.floor((F.col("_below") + F.col("_n")) * cells / F.col("_all"))
+    return [r[1] for r in summed.groupBy(reached.alias("_cell")).agg(F.min(name)).where("_cell > 0").collect()]
 
 
 def _with(value: Column, use) -> Column:
@@ -75,11 +81,17 @@ def hilbert_index(cell: Column, dims: int, bits: int = BITS) -> Column:
 
 
 def curve_order(df: DataFrame, dims: list[Column], bits: int = BITS, name: str = "curve") -> DataFrame:
-    """Add the curve index of ``dims`` (numbers; see ``text_key`` for texts). A null value lies
-    in a dimension's first cell. Quantiles are approximate over all rows and fit in one row."""
+    """Add the curve index of ``dims``, numbers or texts. A null value lies in a dimension's first
+    cell. Cells end at quantiles over all rows, approximate ones for numbers."""
     cuts = [i / (1 << bits) for i in range(1, 1 << bits)]
-    values = df.withColumns({f"_dim{i}": d.cast("double") for i, d in enumerate(dims)})
-    bounds = values.agg(*[F.percentile_approx(f"_dim{i}", cuts).alias(str(i)) for i in range(len(dims))]).first()
+    values = df.withColumns({f"_dim{i}": d for i, d in enumerate(dims)})
+    texts = [i for i in range(len(dims)) if isinstance(values.schema[f"_dim{i}"].dataType, StringType)]
+    numbers = [i for i in range(len(dims)) if i not in texts]
+    values = values.withColumns({f"_dim{i}": F.col(f"_dim{i}").cast("double") for i in numbers})
+    bounds = {i: text_cuts(values, f"_dim{i}", 1 << bits) for i in texts}
+    if numbers:
+        found = values.agg(*[F.percentile_approx(f"_dim{i}", cuts) for i in numbers]).first()
+        bounds |= dict(zip(numbers, found))
 
     def quantised(i: int) -> Column:
         # Distinct cuts below the value: a frequent value does not leave cells unused.
@@ -113,7 +125,7 @@ def cut_shards(df: DataFrame, dims: list[Column], tie: list[Column], shards: int
 
 def document_dims(length: Column) -> list[Column]:
     """Language, source and length: what readers of a document corpus filter by."""
-    return [text_key(F.col("lang")), text_key(F.col("source")), length]
+    return [F.col("lang"), F.col("source"), length]
 
 
 def shard_documents(spark: SparkSession, root: str) -> DataFrame:

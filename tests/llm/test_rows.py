@@ -5,8 +5,9 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from pitchside.llm import curve_shards
 from pitchside.llm.collision_search import nearest_vectors
-from pitchside.llm.curve_shards import cut_shards, hilbert_index
+from pitchside.llm.curve_shards import curve_order, cut_shards, hilbert_index, text_cuts
 from pitchside.llm.mixture import mix_sources
 from pitchside.llm.preferences import preference_examples
 
@@ -69,6 +70,19 @@ def test_shards_are_even_and_slots_gapless(spark):
     assert cut_shards(df.limit(0), [F.col("a")], [F.col("doc_id")]).collect() == []
 
 
+def test_texts_with_a_common_start_lie_in_different_cells(spark, monkeypatch):
+    rows = [(i, None if i % 50 == 0 else f"https://example.org/{'hot' if i % 3 == 0 else i % 40:>03}") for i in range(3000)]
+    df = spark.createDataFrame(rows, "doc_id long, source string")
+    for few in (100_000, 5):
+        monkeypatch.setattr(curve_shards, "SMALL_VALUES", few)
+        cuts = text_cuts(df, "source", 32)
+        assert 20 <= len(set(cuts)) <= 32
+        ordered = curve_order(df, [F.col("source")]).groupBy("curve").agg(F.count_distinct("source").alias("n"), F.min("source").alias("low"), F.max("source").alias("high"))
+        cells = ordered.orderBy("curve").collect()
+        assert len(cells) >= 20 and max(r.n for r in cells) <= 3
+        assert all(a.high < b.low for a, b in zip(cells, cells[1:]))
+
+
 def test_shortages_go_to_siblings_before_ancestors(spark):
     rng = random.Random(3)
     sizes = {("x", "a"): 100, ("x", "b"): 1000, ("y", "a"): 1000, (None, "a"): 50}
