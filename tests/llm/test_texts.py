@@ -1,16 +1,19 @@
 """Text operators against brute force on small rows, including null, empty and repeated ones."""
 
 import hashlib
+import math
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import keep_uncontaminated
 from pitchside.llm.contamination import benchmark_hits, contaminated, words_hit
 from pitchside.llm.credentials import find_secrets
-from pitchside.llm.language import fit_languages, language
+from pitchside.llm.language import ORDER, fit_languages, language
 from pitchside.llm.near_duplicates import near_duplicates
 from pitchside.llm.quality import fit_quality, quality_score
 from pitchside.llm.repeated_passages import remove_repeats
@@ -151,6 +154,49 @@ def test_quality_and_language_learn_from_labelled_texts(spark):
     assert {r[0] for r in docs.select(nothing).collect()} == {0.5}
 
 
+def _code_length(counts, text):
+    """Bits of a text by escape method C, one byte and one context at a time."""
+    data, bits = b" " * ORDER + text.encode(), 0.0
+    for i in range(ORDER, len(data)):
+        for size in range(ORDER, -1, -1):
+            after = counts.get(data[i - size : i], {})
+            total = sum(after.values()) + len(after)
+            if data[i] in after:
+                bits -= math.log2(after[data[i]] / total)
+                break
+            bits -= math.log2(len(after) / total) if after else 0
+        else:
+            bits += 8
+    return bits
+
+
+def test_language_code_lengths_are_exact(spark, monkeypatch):
+    rng = random.Random(3)
+    texts = [("".join(rng.choice("abé 本N.") for _ in range(rng.choice([0, 1, 3, 40, 300]))), rng.choice(["aa", "bb", "cc"])) for _ in range(60)]
+    counts = {lang: {} for lang in ("aa", "bb", "cc")}
+    for text, lang in texts:
+        data = b" " * ORDER + text.encode()
+        for i in range(ORDER, len(data)):
+            for size in range(ORDER + 1):
+                after = counts[lang].setdefault(data[i - size : i], {})
+                after[data[i]] = after.get(data[i], 0) + 1
+    docs = spark.createDataFrame([*texts, (None, "aa"), ("abc", None)], "text string, lang string")
+    trees = fit_languages(docs)
+    assert trees.names == ["aa", "bb", "cc"]
+    wanted = ["", "a", "Zürich", *(text[::-1] for text, _ in texts), "ab é" * 500]
+    exact = [[_code_length(counts[lang], text) for lang in trees.names] for text in wanted]
+    monkeypatch.setattr("pitchside.llm.language.BLOCK_BYTES", 97)  # texts reach over several blocks
+    assert trees.code_lengths(pa.array([*wanted, None])) == pytest.approx(np.array([*exact, [0, 0, 0]]), rel=1e-5)
+    small = fit_languages(docs, cells=300)
+    assert 0 < sum(bits.size for _, bits, _, _ in small.levels) <= 300
+
+
+def test_language_without_anything_to_learn(spark):
+    docs = spark.createDataFrame([("abc", None), (None, "aa"), ("", "bb")], "text string, lang string")
+    found = docs.select(language(spark, fit_languages(docs), F.col("text")).alias("f")).select("f.*").collect()
+    assert [tuple(r) for r in found] == [("und", 0.0)] * 3
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA + ", source string")
     for result in (remove_repeats(none), near_duplicates(none), find_secrets(none)):
