@@ -54,3 +54,8 @@ def test_team_keys_need_only_the_feed(spark, sf01, tmp_path):
     (tmp_path / "gameweeks.parquet").symlink_to(f"{sf01}/gameweeks.parquet")
     teams = spark.read.parquet(f"{sf01}/gameweeks.parquet").select("team").distinct().count()
     assert star.dim_teams(spark, str(tmp_path)).count() == teams
+
+
+def test_matchday_pairs_are_not_shuffled(spark, sf01):
+    text = plan_text(analysis.injured_on_matchday(spark, sf01))
+    assert "Exchange" not in text.split("Join")[0]
