@@ -66,10 +66,14 @@ def injury_next_season_model(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- points in later fixtures
 
 
+POINTS_COLUMNS = ("id", "fixture", "kickoff_time", "position", "opponent_team", "was_home", "round", "minutes", "total_points")
+
+
 def points_next_round_frame(rows: DataFrame, cutoff: _dt.datetime = _dt.datetime(2023, 1, 1)) -> DataFrame:
     """Linear regression of points on earlier form, opponent, venue, round and position, trained on
     fixtures before ``cutoff`` and applied to every later fixture."""
-    r = rows.where(F.col("kickoff_time").isNotNull())
+    # Fitting reads the rows many times, so they are merged and kept once.
+    r = rows.where(F.col("kickoff_time").isNotNull()).select(*POINTS_COLUMNS).checkpoint(eager=True)
     train = r.where(F.col("kickoff_time") < F.lit(cutoff))
     later = r.where(F.col("kickoff_time") >= F.lit(cutoff))
     player = train.groupBy("id").agg(
@@ -83,7 +87,7 @@ def points_next_round_frame(rows: DataFrame, cutoff: _dt.datetime = _dt.datetime
     def features(df):
         f = df.join(player, "id", "left").join(opp, "opponent_team", "left").crossJoin(F.broadcast(overall))
         return f.select(
-            "*",
+            "id", "fixture", "kickoff_time", "position", "total_points",
             F.coalesce("p_mean", "g_mean").alias("f_mean"),
             F.coalesce("p_recent", "p_mean", "g_mean").alias("f_recent"),
             F.coalesce("p_minutes", F.lit(0.0)).alias("f_minutes"),
@@ -108,7 +112,7 @@ def points_next_round_frame(rows: DataFrame, cutoff: _dt.datetime = _dt.datetime
 
 def points_next_round_model(spark: SparkSession, root: str) -> DataFrame:
     """Points of every fixture from 2023 on, predicted from earlier fixtures only."""
-    return points_next_round_frame(G.corrected(spark, root))
+    return points_next_round_frame(G.corrected(spark, root, *POINTS_COLUMNS))
 
 
 # ---------------------------------------------------------------- injury duration

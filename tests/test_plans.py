@@ -4,7 +4,7 @@ grouped rating folds, filters and column lists reach the Parquet scans."""
 import pytest
 
 from pitchside.operators.extract import latest_page_facts
-from pitchside.plans import analysis, gameweeks, injuries, scoring, star
+from pitchside.plans import analysis, gameweeks, injuries, models, scoring, star
 
 
 def plan_text(df):
@@ -59,3 +59,7 @@ def test_team_keys_need_only_the_feed(spark, sf01, tmp_path):
 def test_matchday_pairs_are_not_shuffled(spark, sf01):
     text = plan_text(analysis.injured_on_matchday(spark, sf01))
     assert "Exchange" not in text.split("Join")[0]
+
+
+def test_points_model_reads_the_feed_once(spark, sf01):
+    assert "FileScan" not in plan_text(models.points_next_round_model(spark, sf01))
