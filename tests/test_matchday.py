@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from pitchside.plans.analysis import on_matchday_frame
+from pitchside.plans.analysis import form_around_frame, on_matchday_frame
 
 
 def test_each_match_and_injury_once(spark):
@@ -18,3 +18,17 @@ def test_each_match_and_injury_once(spark):
     )
     found = on_matchday_frame(rows, intervals).select("player_id", "injury").collect()
     assert sorted(map(tuple, found)) == [(1, "Flu"), (1, "Knee"), (2, "Knee")]
+
+
+def test_form_takes_a_missing_kickoff_as_the_end_of_its_date(spark):
+    first = dt.date(2022, 9, 1)
+    days = [first + dt.timedelta(k) for k in range(6)]
+    rows = spark.createDataFrame(
+        [(7, None if k == 0 else dt.datetime.combine(d, dt.time(15)), 1, f"F{k}", d, 100 if k == 0 else k)
+         for k, d in enumerate(days)],
+        "code long, kickoff_time timestamp_ntz, id long, fixture string, date date, total_points int",
+    )
+    injury = [(7, "Knee", first + dt.timedelta(6), first + dt.timedelta(9)), (7, "Flu", days[1], days[1])]
+    history = spark.createDataFrame(injury, "code long, injury string, date_from date, date_until date")
+    found = {r.injury: (r.n_before, r.pts_before, r.n_after, r.pts_after) for r in form_around_frame(history, rows).collect()}
+    assert found == {"Knee": (5, 3.0, 0, None), "Flu": (1, 100.0, 4, 3.5)}
