@@ -1,6 +1,8 @@
 """Physical plan checks: cleaning does not shuffle, Python runs only in page extraction and the
 grouped rating folds, filters and column lists reach the Parquet scans."""
 
+import re
+
 import pytest
 
 from pitchside.operators.extract import latest_page_facts
@@ -63,3 +65,7 @@ def test_matchday_pairs_are_not_shuffled(spark, sf01):
 
 def test_points_model_reads_the_feed_once(spark, sf01):
     assert "FileScan" not in plan_text(models.points_next_round_model(spark, sf01))
+
+
+def test_scores_match_the_injuries_once(spark, sf01):
+    assert not [f for f in scoring.player_bios_risk(spark, sf01).inputFiles() if "historical_injuries" in f]
