@@ -42,7 +42,8 @@ def first_rows(gameweeks: DataFrame, key: str, name: str, cols) -> DataFrame:
 
 def keyed_frame(gameweeks: DataFrame) -> DataFrame:
     """Every feed row with its surrogate keys: all that teams, fixtures and facts need."""
-    keyed = row_ids(gameweeks, "performance_id", performance_order())
+    unused = ("web_name", "opponent_team", "was_home")
+    keyed = row_ids(gameweeks.drop(*unused), "performance_id", performance_order())
     keyed = surrogate_key(keyed, "team", "team_id", "performance_id")
     keyed = surrogate_key(keyed, "fixture", "fixture_id", "performance_id")
     home, away = split_fixture("fixture")
@@ -70,11 +71,16 @@ def wide_frame(gameweeks: DataFrame, bios: DataFrame, elements: DataFrame) -> Da
         .withColumnRenamed("code", "_bcode")
     )
     price = elements.select(F.col("code").alias("_ecode"), "now_cost")
-    enriched = (
-        keyed.join(one_bio, keyed["code"] == one_bio["_bcode"], "left")
-        .join(price, keyed["code"] == price["_ecode"], "left")
+    # Looked up for each player and code, then joined to the rows by both: the placeholder code stands
+    # for many players, whose rows would otherwise meet in one task.
+    players = gameweeks.select(F.col("id").alias("_pid"), F.col("code").alias("_pcode")).distinct()
+    known = (
+        players.join(one_bio, players["_pcode"] == one_bio["_bcode"], "left")
+        .join(price, players["_pcode"] == price["_ecode"], "left")
+        .where(F.col("_bcode").isNotNull() | F.col("_ecode").isNotNull())
     )
-    return enriched.select(*WIDE_COLUMNS)
+    same = keyed["player_id"].eqNullSafe(known["_pid"]) & (keyed["code"] == known["_pcode"])
+    return keyed.join(known, same, "left").select(*WIDE_COLUMNS)
 
 
 def players_frame(wide: DataFrame, predictions: DataFrame) -> DataFrame:

@@ -69,3 +69,16 @@ def test_points_model_reads_the_feed_once(spark, sf01):
 
 def test_scores_match_the_injuries_once(spark, sf01):
     assert not [f for f in scoring.player_bios_risk(spark, sf01).inputFiles() if "historical_injuries" in f]
+
+
+def test_rows_of_the_placeholder_code_do_not_meet_in_one_task(spark, sf01):
+    feed = spark.read.parquet(f"{sf01}/gameweeks.parquet")
+    bios = spark.createDataFrame([], "code long, age int, height int, nationality string, int_caps int, int_goals int, injury_risk int")
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        text = plan_text(star.wide_frame(feed, bios, spark.read.parquet(f"{sf01}/fantasy_elements.parquet")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    dealt = re.findall(r"hashpartitioning\(.*", text)
+    assert any("player_id#" in x and "code#" in x for x in dealt)
