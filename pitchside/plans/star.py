@@ -15,6 +15,7 @@ from pitchside.functions.numbers import price
 from pitchside.functions.text import full_name, split_fixture
 from pitchside.operators.checks import key_violations, orphans
 from pitchside.operators.ids import first_per_key, number_keys, row_ids, surrogate_key
+from pitchside.operators.joins import small
 from pitchside.plans import scoring
 from pitchside.sources import sinks
 from pitchside.sources.tables import read_table
@@ -44,8 +45,10 @@ def keyed_frame(gameweeks: DataFrame) -> DataFrame:
     """Every feed row with its surrogate keys: all that teams, fixtures and facts need."""
     unused = ("web_name", "opponent_team", "was_home")
     keyed = row_ids(gameweeks.drop(*unused), "performance_id", performance_order())
-    keyed = surrogate_key(keyed, "team", "team_id", "performance_id")
-    keyed = surrogate_key(keyed, "fixture", "fixture_id", "performance_id")
+    # A few rows for each fixture stand for the whole feed when teams and fixtures are numbered.
+    firsts = keyed.groupBy("team", "fixture").agg(F.min("performance_id").alias("_seen")).checkpoint()
+    keyed = surrogate_key(keyed, "team", "team_id", "_seen", firsts)
+    keyed = surrogate_key(keyed, "fixture", "fixture_id", "_seen", firsts)
     home, away = split_fixture("fixture")
     return keyed.select(
         "performance_id",
@@ -180,6 +183,18 @@ def orphan_report(fact: DataFrame, fks) -> DataFrame:
     return out
 
 
+def split_orphans(fact: DataFrame, fks) -> tuple[DataFrame, DataFrame]:
+    """Fact rows whose non-null foreign keys all resolve, and the others. Every distinct key value is
+    looked up once; the rows then only meet the values that failed."""
+    flagged, lost = fact, F.lit(False)
+    for i, (fk, dim, pk) in enumerate(fks):
+        missing = orphans(fact, fk, dim, pk).select(F.col(fk).alias(f"_lost{i}")).checkpoint()
+        if not missing.isEmpty():
+            flagged = flagged.join(small(missing), flagged[fk] == missing[f"_lost{i}"], "left")
+            lost = lost | F.col(f"_lost{i}").isNotNull()
+    return flagged.where(~lost).select(*fact.columns), flagged.where(lost).select(*fact.columns)
+
+
 def star_orphan_keys(spark: SparkSession, root: str) -> DataFrame:
     """Fact foreign-key values with no row in their dimension or the calendar."""
     wide = _wide(spark, root)
@@ -241,20 +256,11 @@ def load_star_job(spark: SparkSession, gameweeks: DataFrame, bios: DataFrame, el
     violations = load.stage("star_key_violations", key_report(dimensions))
     if not violations.where("table_name != 'dim_players'").isEmpty():
         raise ValueError("team_id or fixture_id is not a key of its dimension; no table was replaced")
-    fks = _foreign_keys(calendar.select("date_actual"), players, teams, fixtures)
-    checked, ok_flag = fact_frame(wide), F.lit(True)
-    for i, (fk, dim, pk) in enumerate(fks):
-        keys = dim.select(F.col(pk).alias(f"_pk{i}")).distinct()
-        checked = checked.join(keys, checked[fk] == keys[f"_pk{i}"], "left")
-        ok_flag = ok_flag & (F.col(fk).isNull() | F.col(f"_pk{i}").isNotNull())
-    checked_path = sinks.stage(
-        checked.withColumn("_ok", ok_flag).drop(*[f"_pk{i}" for i in range(len(fks))]), warehouse, "fct_checked"
-    )
-    checked = spark.read.parquet(checked_path)
-    load.stage("fct_performance", checked.where("_ok").drop("_ok"))
-    load.stage("fct_rejected", checked.where(~F.col("_ok")).drop("_ok"))
+    accepted, rejected = split_orphans(
+        fact_frame(wide), _foreign_keys(calendar.select("date_actual"), players, teams, fixtures))
+    load.stage("fct_performance", accepted)
+    load.stage("fct_rejected", rejected)
     tables = load.publish()
-    sinks.remove_own(spark, checked_path)
     sinks.remove_own(spark, wide_path)
     counted = ("dim_players", "dim_teams", "dim_fixtures", "fct_performance", "fct_rejected")
     return spark.createDataFrame([(n, tables[n].count()) for n in counted], "table_name string, rows bigint")

@@ -82,3 +82,12 @@ def test_rows_of_the_placeholder_code_do_not_meet_in_one_task(spark, sf01):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
     dealt = re.findall(r"hashpartitioning\(.*", text)
     assert any("player_id#" in x and "code#" in x for x in dealt)
+
+
+def test_only_facts_with_a_lost_key_are_rejected(spark):
+    fact = spark.createDataFrame([(1, 1, 5), (2, 2, 5), (3, None, 6), (4, 1, None)], "n int, a int, b int")
+    dims = [("a", spark.createDataFrame([(1,)], "k int"), "k"), ("b", spark.createDataFrame([(5,), (5,)], "k int"), "k")]
+    kept, lost = star.split_orphans(fact, dims)
+    assert sorted(r.n for r in kept.collect()) == [1, 4] and sorted(r.n for r in lost.collect()) == [2, 3]
+    kept, lost = star.split_orphans(fact.where("n = 1"), dims)
+    assert kept.count() == 1 and lost.count() == 0
