@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from pitchside.plans.analysis import form_around_frame, on_matchday_frame
+from pitchside.plans.analysis import form_around_frame, injured_days, on_matchday_frame
 
 
 def test_each_match_and_injury_once(spark):
@@ -32,3 +32,15 @@ def test_form_takes_a_missing_kickoff_as_the_end_of_its_date(spark):
     history = spark.createDataFrame(injury, "code long, injury string, date_from date, date_until date")
     found = {r.injury: (r.n_before, r.pts_before, r.n_after, r.pts_after) for r in form_around_frame(history, rows).collect()}
     assert found == {"Knee": (5, 3.0, 0, None), "Flu": (1, 100.0, 4, 3.5)}
+
+
+def test_injured_days_are_match_days(spark):
+    first = dt.date(2022, 9, 1)
+    day = [first + dt.timedelta(k) for k in range(6)]
+    intervals = spark.createDataFrame(
+        [(7, "Knee", day[0], day[2]), (7, "Flu", day[0], day[4]), (7, "Cold", day[3], day[2]), (8, "Knee", day[5], day[5])],
+        "code long, injury string, date_from date, date_until date",
+    )
+    matches = spark.createDataFrame([(day[1],), (day[4],), (day[5],), (None,)], "date date")
+    found = injured_days(intervals, matches).collect()
+    assert sorted((r.code, r.date) for r in found) == [(7, day[1]), (7, day[4]), (8, day[5])]
