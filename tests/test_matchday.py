@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from pitchside.plans.analysis import form_around_frame, injured_days, on_matchday_frame
+from pitchside.plans.analysis import availability_frame, form_around_frame, injured_days, on_matchday_frame
 
 
 def test_each_match_and_injury_once(spark):
@@ -44,3 +44,14 @@ def test_injured_days_are_match_days(spark):
     matches = spark.createDataFrame([(day[1],), (day[4],), (day[5],), (None,)], "date date")
     found = injured_days(intervals, matches).collect()
     assert sorted((r.code, r.date) for r in found) == [(7, day[1]), (7, day[4]), (8, day[5])]
+
+
+def test_availability_counts_every_code_of_a_missed_match(spark):
+    day, next_day = dt.date(2022, 9, 3), dt.date(2022, 9, 4)
+    rows = spark.createDataFrame(
+        [(1, 7, "A-B", day), (1, 8, "A-B", day), (1, 7, "B-A", next_day), (2, None, "A-B", day)],
+        "id long, code long, fixture string, date date",
+    )
+    injured = spark.createDataFrame([(8, day)], "code long, date date")
+    found = {r.player_id: (r.season, r.fixtures, r.injured, r.availability) for r in availability_frame(rows, injured).collect()}
+    assert found == {1: ("2022/23", 3, 2, 1.0 - 2 / 3), 2: ("2022/23", 1, 0, 1.0)}

@@ -67,6 +67,13 @@ def test_points_model_reads_the_feed_once(spark, sf01):
     assert "FileScan" not in plan_text(models.points_next_round_model(spark, sf01))
 
 
+@pytest.mark.parametrize("fn", [analysis.squad_injury_burden, analysis.player_availability_rate])
+def test_injured_days_are_cut_to_match_days_and_the_feed_merged_once(spark, sf01, fn):
+    text = plan_text(fn(spark, sf01))
+    assert text.count("max_by(") == 2  # the partial and the final step of one merge
+    assert "LeftSemi" in text.split("Generate explode(sequence")[0]
+
+
 def test_scores_match_the_injuries_once(spark, sf01):
     assert not [f for f in scoring.player_bios_risk(spark, sf01).inputFiles() if "historical_injuries" in f]
 
