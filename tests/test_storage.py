@@ -76,3 +76,16 @@ def test_lateness_ignores_changes_of_clocks(spark, scratch):
         assert [r.delay_days for r in gameweeks.late_gameweek_rows(spark, scratch).collect()] == [9]
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_a_delivery_rewrites_only_its_own_seasons(spark, scratch):
+    def deliver(year, points):
+        row = {f.name: None for f in SCHEMAS["gameweeks"].fields} | {"id": 1, "fixture": "A-B", "total_points": points}
+        rows = spark.createDataFrame([row], SCHEMAS["gameweeks"]).withColumns(
+            {c: F.lit(f"{year}-09-03 15:00:00").cast("timestamp_ntz") for c in ("kickoff_time", "ingested_at")})
+        merged = gameweeks.merge_into_table(spark, rows, scratch)
+        folders = {s: f for f, seasons in sinks.current_versions(spark, scratch, ["gameweeks_current"])["gameweeks_current"]["folders"] for s in seasons}
+        return sorted(r.total_points for r in merged.collect()), folders
+
+    first, second = deliver(2021, 3), deliver(2022, 5)
+    assert second[0] == [3, 5] and second[1][2021] == first[1][2021]
